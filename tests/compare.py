@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 import decimal
 import math
-from collections import Counter
 
 import duckdb
 
@@ -19,7 +18,7 @@ def norm(value):
         return value
     if isinstance(value, (float, decimal.Decimal)):
         value = float(value)
-        return None if math.isnan(value) else float(f"{value:.9g}")
+        return None if math.isnan(value) else value
     if isinstance(value, dict):
         return tuple(norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
@@ -41,12 +40,36 @@ def duck(folder: str, sql: str):
     return cols, cur.fetchall()
 
 
+def _split(row):
+    """Separate a row into its exact part and its floating-point part."""
+    exact, approx = [], []
+    for v in row:
+        if isinstance(v, float):
+            exact.append("<float>")
+            approx.append(v)
+        else:
+            exact.append(v)
+    return tuple(exact), tuple(approx)
+
+
+def _close(a, b):
+    return all((x is None and y is None) or (x is not None and y is not None and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9))
+               for x, y in zip(a, b))
+
+
 def assert_same(df, folder: str, sql: str):
     cols, expected = duck(folder, sql)
     assert sorted(df.columns) == sorted(cols), (df.columns, cols)
-    got = [tuple(r[c] for c in cols) for r in df.collect()]
-    g = Counter(tuple(norm(v) for v in r) for r in got)
-    e = Counter(tuple(norm(v) for v in r) for r in expected)
-    missing = e - g
-    extra = g - e
-    assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
+    got = [tuple(norm(r[c]) for c in cols) for r in df.collect()]
+    want = [tuple(norm(v) for v in r) for r in expected]
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    groups = {}
+    for side, rows in ((0, got), (1, want)):
+        for r in rows:
+            exact, approx = _split(r)
+            groups.setdefault(exact, ([], []))[side].append(approx)
+    for exact, (g, w) in groups.items():
+        assert len(g) == len(w), f"row {exact}: {len(g)} got, {len(w)} expected"
+        key = lambda t: tuple((v is None, v or 0.0) for v in t)
+        for a, b in zip(sorted(g, key=key), sorted(w, key=key)):
+            assert _close(a, b), f"row {exact}: {a} != {b}"
