@@ -74,8 +74,15 @@ def index_speedup(report: DataFrame) -> DataFrame:
     return out.withColumn("speedup", F.try_divide(F.col("no_index_ms"), F.col("indexed_ms")))
 
 
-def timing_matrix(report: DataFrame, platforms=None) -> DataFrame:
-    """The numbers behind the timing bar chart: mean time per query label, one column per platform."""
+def timing_matrix(report: DataFrame) -> DataFrame:
+    """The numbers behind the timing bar chart: the mean reported time of each query label on each platform."""
+    return report.groupBy("query", "cloud_platform").agg(
+        F.avg("benchmark_milliseconds").alias("mean_ms"), F.count(F.lit(1)).alias("n_sessions")
+    )
+
+
+def timing_matrix_wide(report: DataFrame, platforms=None) -> DataFrame:
+    """The chart's table: one row per query label, one column per platform."""
     return report.groupBy("query").pivot("cloud_platform", platforms).agg(F.avg("benchmark_milliseconds"))
 
 
@@ -115,5 +122,9 @@ def fastest_platform_per_query_job(spark, root):
     return fastest_platform_per_query(timing_report(_timing(spark, root)))
 
 
+def timing_matrix_job(spark, root):
+    return timing_matrix(timing_report(_timing(spark, root)))
+
+
 def index_speedup_job(spark, root):
     return index_speedup(timing_report(_timing(spark, root)))

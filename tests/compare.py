@@ -60,8 +60,19 @@ def _close(a, b):
 def assert_same(df, folder: str, sql: str):
     cols, expected = duck(folder, sql)
     assert sorted(df.columns) == sorted(cols), (df.columns, cols)
-    got = [tuple(norm(r[c]) for c in cols) for r in df.collect()]
-    want = [tuple(norm(v) for v in r) for r in expected]
+    assert_same_rows([tuple(r[c] for c in cols) for r in df.collect()], expected)
+
+
+def assert_same_dataframes(got, want):
+    """Two DataFrames hold the same multiset of rows (floats compared with a tolerance)."""
+    assert sorted(got.columns) == sorted(want.columns), (got.columns, want.columns)
+    cols = want.columns
+    assert_same_rows([tuple(r[c] for c in cols) for r in got.collect()], [tuple(r) for r in want.select(*cols).collect()])
+
+
+def assert_same_rows(got_rows, want_rows):
+    got = [tuple(norm(v) for v in r) for r in got_rows]
+    want = [tuple(norm(v) for v in r) for r in want_rows]
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     groups = {}
     for side, rows in ((0, got), (1, want)):
