@@ -4,8 +4,11 @@
 group, without pulling a group into one task: a range-partitioned sort spreads
 even a group that holds a third of all rows over many tasks, and each row's
 number is its position inside its sorted partition plus the rows of its group
-in earlier partitions.  The per-partition bookkeeping has at most one row per
-(partition, group), so the only extra exchange is one balanced join.
+in earlier partitions.  The sorted rows are checkpointed together with their
+partition and position, so the bookkeeping and the numbering read the same
+materialized positions (two separate shuffles could split partitions
+differently).  The bookkeeping has at most one row per (partition, group), so
+the only extra exchange is one balanced join.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.session import shared_dir
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -31,11 +36,12 @@ def ordinal(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name
     by = list(by)
     ordered = df.orderBy(*[asc(c) for c in by], *order)
     pid = F.spark_partition_id()
+    shared_dir(df.sparkSession)
     rows = ordered.select(
         "*",
         pid.alias("_pid"),
         (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _POSITION_BITS)).alias("_pos"),
-    )
+    ).checkpoint()
     earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         rows.groupBy("_pid", *by)

@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from staylens.functions.cells import concat_location
 from staylens.operators import filters as P
 from staylens.operators.aggregates import latest_per_group, share_percent
-from staylens.operators.joins import lookup_join, lookup_nested, pick, rows_of_keys, unwind
+from staylens.operators.joins import lookup_join, lookup_nested, pick, unwind
 from staylens.operators.ranking import asc, desc, ordinal, top_k, top_k_per_group
 from staylens.session import read_table
 
@@ -304,7 +304,8 @@ def _stays(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     places = listings.select(
         F.col("id").alias("_lid"), concat_location(F.col("neighbourhood_cleansed"), F.col("smart_location")).alias("location")
     )
-    right = _reviews_renamed(reviews).select("reviewer_id", "listing_id", "review_id", "reviewer_name", "date")
+    carried = [c for c in ("headline_name",) if c in reviews.columns]
+    right = _reviews_renamed(reviews).select("reviewer_id", "listing_id", "review_id", "reviewer_name", "date", *carried)
     return lookup_join(right, places, "listing_id", "_lid").drop("_lid")
 
 
@@ -317,8 +318,9 @@ def frequent_traveller(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     winner = top_k(reviews_per_reviewer(reviews), [desc("n_reviews"), asc("reviewer_id")], 1).select(
         "reviewer_id", F.col("reviewer_name").alias("headline_name")
     )
-    theirs = rows_of_keys(reviews, winner, "reviewer_id")
-    stays = _stays(listings, theirs).join(F.broadcast(winner), "reviewer_id")
+    # One row: the join keeps only the winner's reviews and brings the headline name along.
+    theirs = reviews.join(F.broadcast(winner), "reviewer_id")
+    stays = _stays(listings, theirs)
     out = ordinal(stays, _stay_order(), name="seq")
     return out.select("seq", "reviewer_id", "headline_name", "reviewer_name", "date", "location")
 

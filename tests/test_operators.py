@@ -23,7 +23,15 @@ def skewed(spark):
     return spark.createDataFrame(rows, "g string, a int, b int, uid int").repartition(8)
 
 
-def test_ordinal_per_group_matches_row_number(spark, skewed):
+@pytest.fixture
+def many_partitions(spark):
+    """Keep every shuffle partition, so numbering has to cross partition boundaries."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_ordinal_per_group_matches_row_number(spark, skewed, many_partitions):
     got = ordinal(skewed, [asc("a"), asc("b"), asc("uid")], by=["g"], name="seq")
     w = Window.partitionBy("g").orderBy(asc("a"), asc("b"), asc("uid"))
     want = skewed.withColumn("seq", F.row_number().over(w))
@@ -32,7 +40,7 @@ def test_ordinal_per_group_matches_row_number(spark, skewed):
     )
 
 
-def test_global_ordinal_matches_row_number(spark, skewed):
+def test_global_ordinal_matches_row_number(spark, skewed, many_partitions):
     got = ordinal(skewed, [asc("a"), asc("uid")], name="seq")
     want = skewed.withColumn("seq", F.row_number().over(Window.orderBy(asc("a"), asc("uid"))))
     assert sorted(map(tuple, got.select("uid", "seq").collect())) == sorted(map(tuple, want.select("uid", "seq").collect()))
