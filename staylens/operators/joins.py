@@ -57,6 +57,21 @@ def unwind(df: DataFrame, array: str, name: str, position: str | None = None) ->
     return exploded.withColumn(position, (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
+# Largest side, in rows, that a checked broadcast will ship to every executor.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows of ``df`` before the join is
+    planned, so a selective side is broadcast and the other side is streamed
+    without a shuffle; a large side falls back to the planner's shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def rows_of_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` occurs in ``keys`` (a small, bounded key set)."""
     return df.join(F.broadcast(keys.select(key).distinct()), key, "left_semi")

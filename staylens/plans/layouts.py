@@ -30,7 +30,7 @@ def bucket_reviews_by_listing_job(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_review_per_listing_indexed_job(spark: SparkSession, root: str) -> DataFrame:
     lb, rb = laid_out_by_join_key(spark, read_table(spark, root, "listings"), read_table(spark, root, "reviews"))
-    return R.latest_review_per_listing(lb, rb)
+    return R.latest_review_per_listing(lb, rb, check_broadcast=False)
 
 
 def frequent_traveller_indexed_job(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from staylens.functions.cells import concat_location
 from staylens.operators import filters as P
 from staylens.operators.aggregates import latest_per_group, share_percent
-from staylens.operators.joins import lookup_join, lookup_nested, pick, unwind
+from staylens.operators.joins import BROADCAST_ROWS, broadcast_if_bounded, lookup_join, lookup_nested, pick, unwind
 from staylens.operators.ranking import asc, desc, ordinal, top_k, top_k_per_group
 from staylens.session import read_table
 
@@ -217,14 +217,25 @@ def listing_amenities(listings: DataFrame) -> DataFrame:
 
 
 def latest_review_per_listing(
-    listings: DataFrame, reviews: DataFrame, city: str = "Portland", property_type: str = "House", min_bedrooms: int = 3
+    listings: DataFrame,
+    reviews: DataFrame,
+    city: str = "Portland",
+    property_type: str = "House",
+    min_bedrooms: int = 3,
+    check_broadcast: bool = True,
 ) -> DataFrame:
-    """The newest review of each large house in the city, with its host name."""
+    """The newest review of each large house in the city, with its host name.
+
+    Over tables bucketed alike by the join key, pass ``check_broadcast=False``:
+    the join then reads both sides where they lie, and the size check would
+    only add a job.
+    """
     houses = listings.where(
         (F.col("city") == city) & (F.col("property_type") == property_type) & (F.col("bedrooms") > min_bedrooms)
     ).select("id", "host_name")
     right = _reviews_renamed(reviews).select("listing_id", "review_id", "date", "reviewer_id", "reviewer_name", "comments")
-    pairs = lookup_join(houses, right, "id", "listing_id")
+    # The filtered houses are usually few: broadcast them (after a size check) so reviews stream unshuffled.
+    pairs = lookup_join(broadcast_if_bounded(houses) if check_broadcast else houses, right, "id", "listing_id")
     return latest_per_group(
         pairs,
         by=["id"],
@@ -299,13 +310,15 @@ def top_reviewers(reviews: DataFrame, k: int = 10) -> DataFrame:
     return out.select(F.col("rank").cast("int"), "reviewer_id", "n_reviews", "reviewer_name")
 
 
-def _stays(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+def _stays(listings: DataFrame, reviews: DataFrame, broadcast_reviews: bool = False) -> DataFrame:
     """Reviews paired with the listing rows they review, with the stay's location."""
     places = listings.select(
         F.col("id").alias("_lid"), concat_location(F.col("neighbourhood_cleansed"), F.col("smart_location")).alias("location")
     )
     carried = [c for c in ("headline_name",) if c in reviews.columns]
     right = _reviews_renamed(reviews).select("reviewer_id", "listing_id", "review_id", "reviewer_name", "date", *carried)
+    if broadcast_reviews:
+        right = F.broadcast(right)
     return lookup_join(right, places, "listing_id", "_lid").drop("_lid")
 
 
@@ -315,12 +328,17 @@ def _stay_order():
 
 def frequent_traveller(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """The reviewer with the most reviews (lowest id on ties) and every stay of theirs, oldest first."""
-    winner = top_k(reviews_per_reviewer(reviews), [desc("n_reviews"), asc("reviewer_id")], 1).select(
-        "reviewer_id", F.col("reviewer_name").alias("headline_name")
-    )
-    # One row: the join keeps only the winner's reviews and brings the headline name along.
-    theirs = reviews.join(F.broadcast(winner), "reviewer_id")
-    stays = _stays(listings, theirs)
+    best = top_k(reviews_per_reviewer(reviews), [desc("n_reviews"), asc("reviewer_id")], 1).collect()
+    # The winner is one row.  Its id becomes a literal filter, which reaches the Parquet scan, and its
+    # review count bounds the rows to join: broadcast them when few, so listings stream unshuffled.
+    if best:
+        winner, name, n = best[0]["reviewer_id"], best[0]["reviewer_name"], best[0]["n_reviews"]
+        theirs = reviews.where(F.col("reviewer_id") == F.lit(winner))
+    else:
+        name, n = None, 0
+        theirs = reviews.where(F.lit(False))
+    theirs = theirs.withColumn("headline_name", F.lit(name).cast("string"))
+    stays = _stays(listings, theirs, broadcast_reviews=n <= BROADCAST_ROWS)
     out = ordinal(stays, _stay_order(), name="seq")
     return out.select("seq", "reviewer_id", "headline_name", "reviewer_name", "date", "location")
 
