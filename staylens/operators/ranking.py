@@ -77,3 +77,12 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
+
+
+def most_frequent_key(df: DataFrame, key: str, name: str = "n") -> DataFrame:
+    """The non-null ``key`` with the most rows (lowest key on ties) and its row count: at most one row.
+
+    The count is a partial aggregate, and the top-1 keeps one candidate per task.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return counts.orderBy(desc(name), asc(key)).limit(1)

@@ -20,7 +20,8 @@ from staylens.functions.cells import concat_location
 from staylens.operators import filters as P
 from staylens.operators.aggregates import latest_per_group, share_percent
 from staylens.operators.joins import BROADCAST_ROWS, broadcast_if_bounded, lookup_join, lookup_nested, pick, unwind
-from staylens.operators.ranking import asc, desc, ordinal, top_k, top_k_per_group
+from staylens.operators.ranking import asc, desc, most_frequent_key, ordinal, top_k, top_k_per_group
+from staylens.operators.rows import union_by_name, update_where
 from staylens.session import read_table
 
 # (nightly price limit, average minimum nights) pairs of the budget-stay report.
@@ -56,10 +57,7 @@ def table_row_count(spark: SparkSession, root: str, names: Sequence[str | None]
             parts.append(spark.createDataFrame([(name, False, 0)], schema))
         else:
             parts.append(table.agg(F.lit(name).alias("table_name"), F.lit(True).alias("present"), F.count(F.lit(1)).alias("n")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_by_name(parts)
 
 
 def table_row_count_job(spark: SparkSession, root: str) -> DataFrame:
@@ -175,9 +173,7 @@ def large_portland(city: str = "Portland", min_bedrooms: int = 2, min_bathrooms:
 
 def require_phone_verification(listings: DataFrame) -> DataFrame:
     """Set require_guest_phone_verification on large Portland listings; a null predicate changes nothing."""
-    flag = "require_guest_phone_verification"
-    updated = F.when(large_portland(), F.lit(True)).otherwise(F.col(flag))
-    return listings.withColumn(flag, updated)
+    return update_where(listings, large_portland(), "require_guest_phone_verification", True)
 
 
 def require_phone_verification_summary(listings: DataFrame) -> DataFrame:
@@ -290,7 +286,7 @@ def rows_per_source_file(listings: DataFrame, reviews: DataFrame) -> DataFrame:
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_ids")
         )
 
-    both = per_file(listings, "listings").unionByName(per_file(reviews, "reviews"))
+    both = union_by_name([per_file(listings, "listings"), per_file(reviews, "reviews")])
     return both.select("table_name", "source_file", "n_rows", "n_ids")
 
 
@@ -328,16 +324,17 @@ def _stay_order():
 
 def frequent_traveller(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """The reviewer with the most reviews (lowest id on ties) and every stay of theirs, oldest first."""
-    best = top_k(reviews_per_reviewer(reviews), [desc("n_reviews"), asc("reviewer_id")], 1).collect()
+    best = most_frequent_key(reviews, "reviewer_id").collect()
     # The winner is one row.  Its id becomes a literal filter, which reaches the Parquet scan, and its
     # review count bounds the rows to join: broadcast them when few, so listings stream unshuffled.
     if best:
-        winner, name, n = best[0]["reviewer_id"], best[0]["reviewer_name"], best[0]["n_reviews"]
-        theirs = reviews.where(F.col("reviewer_id") == F.lit(winner))
+        n = best[0]["n"]
+        theirs = reviews.where(F.col("reviewer_id") == F.lit(best[0]["reviewer_id"]))
     else:
-        name, n = None, 0
+        n = 0
         theirs = reviews.where(F.lit(False))
-    theirs = theirs.withColumn("headline_name", F.lit(name).cast("string"))
+    headline = theirs.groupBy("reviewer_id").agg(F.min("reviewer_name").alias("headline_name"))
+    theirs = theirs.join(F.broadcast(headline), "reviewer_id")  # the headline has one row
     stays = _stays(listings, theirs, broadcast_reviews=n <= BROADCAST_ROWS)
     out = ordinal(stays, _stay_order(), name="seq")
     return out.select("seq", "reviewer_id", "headline_name", "reviewer_name", "date", "location")

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.functions.cells import empty_to_null, typed_cell
+from staylens.operators.rows import union_by_name
 from staylens.sources.csv_split import first_records, split_csv
 
 ENTITIES = ("listings", "reviews")
@@ -194,7 +195,7 @@ def json_records(files: DataFrame) -> DataFrame:
     )
     index_order = Window.partitionBy("source_path").orderBy(F.col("_index").try_cast("long"), "_index")
     as_columns = by_index.select("source_path", F.row_number().over(index_order).cast("long").alias("record_no"), "fields")
-    return as_array.unionByName(as_columns)
+    return union_by_name([as_array, as_columns])
 
 
 def json_cell(name: str) -> Column:
@@ -252,7 +253,7 @@ def raw_cells(files: DataFrame, entity: str, columns: Sequence[str]) -> DataFram
     csv_part = csv_part.select("source_path", "record_no", *[csv_cell(c).alias(c) for c in columns])
     json_part = json_records(importable(files, entity, "json").select("path", "content"))
     json_part = json_part.select("source_path", "record_no", *[json_cell(c).alias(c) for c in columns])
-    return csv_part.unionByName(json_part)
+    return union_by_name([csv_part, json_part])
 
 
 def typed(raw: DataFrame, types: Sequence[tuple[str, T.DataType]]) -> DataFrame:
