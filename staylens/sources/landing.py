@@ -282,6 +282,45 @@ def rejected_numeric_cells(files: DataFrame, entity: str = "listings") -> DataFr
     )
 
 
+def cell_profile(cell: Column, prefix: str = "") -> list[Column]:
+    """Aggregates deciding a column's type: counted cells, and those that are not whole numbers or not numbers.
+
+    A cell does not count when it is empty after trimming spaces or is NaN.
+    """
+    trimmed = F.trim(cell)
+    counted = (trimmed != "") & (F.lower(trimmed) != "nan")
+    whole = typed_cell(cell, T.LongType()).isNotNull()
+    number = typed_cell(cell, T.DoubleType()).isNotNull()
+    return [
+        F.count_if(counted).alias(f"{prefix}n_cells"),
+        F.count_if(counted & ~whole).alias(f"{prefix}_not_whole"),
+        F.count_if(counted & ~number).alias(f"{prefix}_not_number"),
+    ]
+
+
+def inferred_kind(n_cells, not_whole, not_number):
+    """'bigint' when every counted cell is a whole number, 'double' when every one is a number, else 'string'."""
+    if isinstance(n_cells, Column):
+        return (
+            F.when(n_cells == 0, "string").when(not_whole == 0, "bigint").when(not_number == 0, "double").otherwise("string")
+        )
+    if n_cells == 0:
+        return "string"
+    return "bigint" if not_whole == 0 else "double" if not_number == 0 else "string"
+
+
+def infer_column_types(raw: DataFrame, columns: Sequence[str]) -> dict[str, T.DataType]:
+    """Types for undeclared columns from all their cells, in one aggregate pass (a one-row profile)."""
+    if not columns:
+        return {}
+    profile = raw.agg(*[a for i, c in enumerate(columns) for a in cell_profile(F.col(f"`{c}`"), f"c{i}")]).first()
+    kinds = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
+    return {
+        c: kinds[inferred_kind(profile[f"c{i}n_cells"], profile[f"c{i}_not_whole"], profile[f"c{i}_not_number"])]
+        for i, c in enumerate(columns)
+    }
+
+
 def infer_cell_types(files: DataFrame, entity: str = "listings") -> DataFrame:
     """One type per CSV header name from all of its cells: 'bigint', 'double' or 'string'."""
     parsed = csv_records(importable(files, entity, "csv"))
@@ -291,22 +330,9 @@ def infer_cell_types(files: DataFrame, entity: str = "listings") -> DataFrame:
     cells = cells.select(F.col("_z.header").alias("column_name"), F.col("_z.cells").alias("cell")).where(
         F.col("column_name").isNotNull()
     )
-    trimmed = F.trim(F.col("cell"))
-    counted = (trimmed != "") & (F.lower(trimmed) != "nan")
-    whole = typed_cell(F.col("cell"), T.LongType()).isNotNull()
-    number = typed_cell(F.col("cell"), T.DoubleType()).isNotNull()
-    stats = cells.groupBy("column_name").agg(
-        F.count_if(counted).alias("n_cells"),
-        F.count_if(counted & ~whole).alias("_not_whole"),
-        F.count_if(counted & ~number).alias("_not_number"),
-    )
+    stats = cells.groupBy("column_name").agg(*cell_profile(F.col("cell")))
     out = n_files.join(stats, "column_name", "left").fillna(0, ["n_cells", "_not_whole", "_not_number"])
-    kind = (
-        F.when(F.col("n_cells") == 0, "string")
-        .when(F.col("_not_whole") == 0, "bigint")
-        .when(F.col("_not_number") == 0, "double")
-        .otherwise("string")
-    )
+    kind = inferred_kind(F.col("n_cells"), F.col("_not_whole"), F.col("_not_number"))
     return out.select("column_name", kind.alias("inferred_type"), F.col("n_cells").cast("long"), "n_files")
 
 
@@ -344,8 +370,11 @@ def file_columns(files: DataFrame, entity: str) -> list[str]:
     return sorted(r.c for r in csv_names.unionByName(json_names).distinct().collect())
 
 
-def table_rows(raw: DataFrame, entity: str, extra_columns: Sequence[str] = ()) -> DataFrame:
-    """Raw records shaped like the stored table: its columns typed, ``source_file`` the file path, other file columns as text."""
+def table_rows(raw: DataFrame, entity: str, extra_columns: Sequence[str] = (), extra_types: dict | None = None) -> DataFrame:
+    """Raw records shaped like the stored table: its columns typed, ``source_file`` the file path.
+
+    Other file columns follow, typed by ``extra_types`` (text when not given).
+    """
     schema = TABLE_SCHEMAS[entity]
     cols = []
     for f in schema.fields:
@@ -356,7 +385,8 @@ def table_rows(raw: DataFrame, entity: str, extra_columns: Sequence[str] = ()) -
         else:
             cols.append(typed_cell(empty_to_null(F.col(f.name)), f.dataType).alias(f.name))
     extras = [c for c in extra_columns if c not in schema.fieldNames() and c in raw.columns]
-    cols += [empty_to_null(F.col(c)).alias(c) for c in extras]
+    extra_types = extra_types or {}
+    cols += [typed_cell(empty_to_null(F.col(f"`{c}`")), extra_types.get(c, T.StringType())).alias(c) for c in extras]
     return raw.select(*cols)
 
 
@@ -393,5 +423,6 @@ def import_folder(spark: SparkSession, files: DataFrame, entity: str, table: str
     wanted = [c for c, _ in DECLARED[entity]] + TABLE_SCHEMAS[entity].fieldNames() + extras
     raw = raw_cells(files, entity, list(dict.fromkeys(wanted))).checkpoint()
     check_folders(files, raw, entity)
-    append_table(spark, table_rows(raw, entity, extras), table)
+    undeclared = [c for c in extras if c not in TABLE_SCHEMAS[entity].fieldNames()]
+    append_table(spark, table_rows(raw, entity, extras, infer_column_types(raw, undeclared)), table)
     return ImportResult(records=typed(raw, DECLARED[entity]), table=table)

@@ -31,12 +31,16 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
 
 
 def append_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Append ``rows`` to the Parquet table at ``path`` and return the whole table."""
+    """Append ``rows`` to the Parquet table at ``path`` and return the whole table.
+
+    Columns the table already has are cast to their stored types; a value that
+    does not fit becomes null, as an untypable cell does on import.
+    """
     stored = stored_schema(spark, path)
     if stored is not None:
         types = {f.name: f.dataType for f in stored.fields}
         rows = rows.select(
-            *[F.col(f"`{c}`").cast(types[c]).alias(c) if c in types and rows.schema[c].dataType != types[c] else F.col(f"`{c}`") for c in rows.columns]
+            *[F.col(f"`{c}`").try_cast(types[c]).alias(c) if c in types and rows.schema[c].dataType != types[c] else F.col(f"`{c}`") for c in rows.columns]
         )
     rows.write.mode("append").parquet(path)
     return spark.read.option("mergeSchema", "true").parquet(path)
