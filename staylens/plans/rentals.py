@@ -35,24 +35,33 @@ SUITE_TABLE_NAMES = ("listings", "reviews", "import_files", "catalogue_pages", "
 # --- opening tables -------------------------------------------------------
 
 
-def table_row_count(spark: SparkSession, root: str, names: Sequence[str | None] = SUITE_TABLE_NAMES) -> DataFrame:
-    """Whether each named table exists in ``root``, and its row count (0 when absent).
+def open_table(spark: SparkSession, name: str | None, root: str | None = None) -> DataFrame | None:
+    """The table called ``name``, or None when there is none.
 
-    The empty name is never a table; a null name is an error.
+    With ``root`` the table is ``<root>/<name>.parquet``; without it, the
+    session catalog is asked.  The empty name is never a table; a null name is
+    an error.
     """
+    if name is None:
+        raise ValueError("a table name must not be null")
+    if not name or "/" in name:
+        return None
+    if root is None:
+        return spark.table(name) if spark.catalog.tableExists(name) else None
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException:
+        return None
+
+
+def table_row_count(spark: SparkSession, root: str | None, names: Sequence[str | None] = SUITE_TABLE_NAMES) -> DataFrame:
+    """Whether each named table exists, and its row count (0 when absent); see :func:`open_table`."""
     schema = T.StructType(
         [T.StructField("table_name", T.StringType()), T.StructField("present", T.BooleanType()), T.StructField("n", T.LongType())]
     )
     parts = []
     for name in names:
-        if name is None:
-            raise ValueError("a table name must not be null")
-        table = None
-        if name and "/" not in name:
-            try:
-                table = read_table(spark, root, name)
-            except AnalysisException:
-                table = None
+        table = open_table(spark, name, root)
         if table is None:
             parts.append(spark.createDataFrame([(name, False, 0)], schema))
         else:

@@ -23,7 +23,8 @@ def significant(value: Column, digits: int = 7) -> Column:
     plain = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")
     scientific = F.regexp_replace(text, r"\.?0+e", "e")
     shown = F.when(text.contains("e"), scientific).when(text.contains("."), plain).otherwise(text)
-    return F.coalesce(shown, F.lit("NaN"))
+    # format_string renders a null as the text 'null'; the report prints NaN for a missing share.
+    return F.when(value.isNull() | F.isnan(value), F.lit("NaN")).otherwise(shown)
 
 
 def _fill(template: str, key: str, value: Column) -> Column:

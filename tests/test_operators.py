@@ -121,3 +121,34 @@ def test_approximate_questions_within_bounds(spark, data_dir, scale):
     assert all(counts[r.reviewer_id] >= c10 - 0.002 * n for r in top)
     returned = {r.reviewer_id for r in top}
     assert all(r in returned for r, c in counts.items() if c > c10 + 0.002 * n)
+
+
+def test_catalog_lookup(spark):
+    spark.range(3).createOrReplaceTempView("three_rows")
+    rows = {r.table_name: (r.present, r.n) for r in rentals.table_row_count(spark, None, ["three_rows", "", "invalidName"]).collect()}
+    assert rows == {"three_rows": (True, 3), "": (False, 0), "invalidName": (False, 0)}
+
+
+@pytest.mark.parametrize(
+    "value,text",
+    [(40.50632911392405, "40.50633"), (100.0, "100"), (0.0, "0"), (51.841389, "51.84139"), (1.2e-05, "1.2e-05"), (None, "NaN")],
+)
+def test_report_number_format(spark, value, text):
+    from staylens.plans.reports import significant
+
+    df = spark.createDataFrame([(value,)], "p double")
+    assert df.select(significant(F.col("p")).alias("t")).first().t == text
+
+
+def test_report_lines_without_recent_houses(spark):
+    from staylens.plans.reports import summary_report_lines
+
+    # Made-up listings for the test: nothing is a recently updated house.
+    listings = spark.createDataFrame(
+        [("Portland", 3, "97201", "Apartment", "today", "strict")],
+        "city string, bedrooms int, zipcode string, property_type string, calendar_updated string, cancellation_policy string",
+    )
+    lines = {(r.query, r.line_no): r.line for r in summary_report_lines(listings).collect()}
+    assert lines[("Query 1", 1)] == "There are 1 listings with over 2 bedrooms in zipcode range from 97201 - 972010."
+    assert lines[("Query 1", 2)] == "There are 1 listings with over 2 bedrooms in the city of Portland."
+    assert lines[("Query 3", 1)] == "The percentage of listings with a strict cancellation policy is NaN%"
