@@ -64,3 +64,16 @@ def test_stream_import_equals_batch_import(spark, data_dir):
     again = S.import_listing_files(spark, S.table_stream(spark, root, "import_files"), location)
     expected = L.import_records(spark.read.parquet(f"{root}/import_files.parquet"), "listings")
     assert _sorted(first) == _sorted(expected) == _sorted(again)
+
+
+def test_stream_import_resumes_as_files_land(spark, data_dir):
+    src = Path(tempfile.mkdtemp(prefix="landing-src-"))
+    files = spark.read.parquet(f"{data_dir}/sf0.01/import_files.parquet")
+    files.repartition(3, "path").write.parquet(str(src / "all" / "import_files.parquet"))
+    location = tempfile.mkdtemp(prefix="stream-import-state-")
+    for upto in (1, 2, 3, 3):
+        # Landing files arrive between runs; each run resumes from the checkpoint.
+        root = _arrive(src, "import_files", "import", upto)
+        result = S.import_listing_files(spark, S.table_stream(spark, root, "import_files"), location)
+    expected = L.import_records(files, "listings")
+    assert _sorted(result) == _sorted(expected)
