@@ -133,3 +133,25 @@ def test_brute_rules_agree_on_fixture_cells():
     assert typed("02134", "double") == 2134.0
     assert typed("12d", "double") is None and typed("95%", "double") is None
     assert records("x/listings/a.csv", b"") == []
+
+
+def _listing(spark, rows):
+    return spark.createDataFrame([(p, bytearray(c.encode("utf-8"))) for p, c in rows], "path string, content binary")
+
+
+def test_folder_import_fails_on_missing_or_empty_folders(spark, tmp_path):
+    no_folder = _listing(spark, [("file:/landing/b2/reviews/r.csv", "listing_id,id\n1,2\n")])
+    with pytest.raises(FileNotFoundError):
+        L.import_folder(spark, no_folder, "listings", str(tmp_path / "t1"))
+    empty = _listing(spark, [("file:/landing/b2/listings/h.csv", HEADER_A), ("file:/landing/b3/listings/a.csv", CSV_A)])
+    with pytest.raises(ValueError, match="b2/listings"):
+        L.import_folder(spark, empty, "listings", str(tmp_path / "t2"))
+
+
+def test_reimport_appends_the_same_rows_again(spark, odd_files, tmp_path):
+    table = str(tmp_path / "listings")
+    first = L.import_folder(spark, odd_files, "listings", table).records.count()
+    L.import_folder(spark, odd_files, "listings", table)
+    stored = spark.read.option("mergeSchema", "true").parquet(table)
+    assert stored.count() == 2 * first
+    assert dict(stored.dtypes)["price"] == "double" and dict(stored.dtypes)["source_file"] == "string"
