@@ -78,8 +78,3 @@ def typed_cell(cell: Column, data_type: T.DataType) -> Column:
 def concat_location(neighbourhood: Column, place: Column) -> Column:
     """``neighbourhood, place``; null when either part is null."""
     return F.concat(neighbourhood, F.lit(", "), place)
-
-
-def nan_to_null(value: Column) -> Column:
-    """NaN is no number: turn it into null so comparisons and averages skip it."""
-    return F.when(~F.isnan(value), value)

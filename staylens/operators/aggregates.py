@@ -34,7 +34,3 @@ def trimmed_mean(value: Column) -> Column:
     n = F.count(value)
     total = F.sum(value)
     return F.when(n > 2, (total - F.min(value) - F.max(value)) / (n - 2)).otherwise(total / n)
-
-
-def group_count(df: DataFrame, by: Sequence[str], name: str = "n") -> DataFrame:
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))

@@ -7,7 +7,6 @@ stay first in each conjunction, so Catalyst pushes them into the Parquet scan.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,11 +28,6 @@ def at_most(value: Column, bound) -> Column:
     return (value <= bound) & _not_nan(value)
 
 
-def equals(value: Column, target) -> Column:
-    """Exact, case-sensitive equality; null never matches."""
-    return value == F.lit(target)
-
-
 def valid_number(value: Column) -> Column:
     """A present, non-negative number."""
     return at_least(value, 0)
@@ -43,7 +37,3 @@ def contains_any(text: Column, words, ignore_case: bool = False) -> Column:
     """The text contains one of ``words`` anywhere (a regex alternation)."""
     pattern = "|".join(words)
     return text.rlike(("(?i)" if ignore_case else "") + f"({pattern})")
-
-
-def all_of(*predicates: Column) -> Column:
-    return reduce(lambda a, b: a & b, predicates)

@@ -77,10 +77,6 @@ def rows_of_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return df.join(F.broadcast(keys.select(key).distinct()), key, "left_semi")
 
 
-def renamed(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(mapping)
-
-
 def pick(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
     """Keep the listed columns; an absent column name becomes a typed null."""
     out = []

@@ -9,7 +9,6 @@ both sides where they lie, with no exchange.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylens.plans import rentals as R
 from staylens.session import fresh_location, read_table
@@ -66,8 +65,3 @@ def require_phone_verification_job(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_location(spark, "listings_updated")
     updated.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def city_partition_reads(spark: SparkSession, path: str, schema, city: str) -> DataFrame:
-    """Rows of one city from a city-partitioned table (reads only that folder)."""
-    return read_partitioned(spark, path, schema).where(F.col("city") == city)

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from brute_import import import_rows, records, typed
 from compare import norm

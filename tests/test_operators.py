@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from staylens.functions.cells import typed_cell
 from staylens.operators.aggregates import trimmed_mean
+from staylens.operators.joins import rows_of_keys
 from staylens.operators.ranking import asc, ordinal
 from staylens.plans import rentals
 
@@ -152,3 +153,26 @@ def test_report_lines_without_recent_houses(spark):
     assert lines[("Query 1", 1)] == "There are 1 listings with over 2 bedrooms in zipcode range from 97201 - 972010."
     assert lines[("Query 1", 2)] == "There are 1 listings with over 2 bedrooms in the city of Portland."
     assert lines[("Query 3", 1)] == "The percentage of listings with a strict cancellation policy is NaN%"
+
+
+def test_rows_of_a_bounded_key_set(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "k int, v string")
+    keys = spark.createDataFrame([(2,), (2,), (None,)], "k int")
+    assert sorted(r.v for r in rows_of_keys(df, keys, "k").collect()) == ["b", "c"]
+
+
+def test_results_csv_and_wide_timing_matrix(spark, tmp_path):
+    from staylens.plans.timing import timing_matrix_wide
+    from staylens.sources.sinks import write_results_csv
+
+    # Made-up benchmark rows for the test.
+    report = spark.createDataFrame(
+        [(1, "Query 1", 10.0, "east"), (2, "Query 1", 20.0, "east"), (1, "Query 1", 5.0, "west")],
+        "session_id bigint, query string, benchmark_milliseconds double, cloud_platform string",
+    )
+    wide = timing_matrix_wide(report, ["east", "west"]).first()
+    assert (wide.query, wide.east, wide.west) == ("Query 1", 15.0, 5.0)
+    write_results_csv(report.drop("session_id"), str(tmp_path / "r"))
+    write_results_csv(report.drop("session_id").limit(1), str(tmp_path / "r"))
+    back = spark.read.csv(str(tmp_path / "r"), header=True)
+    assert back.columns == ["query", "benchmark_milliseconds", "cloud_platform"] and back.count() == 1
