@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCH_RECORDS = 2048  # records per Arrow batch handed back to Spark
+UTF8_BOM = b"\xef\xbb\xbf"
 
 
 def _records(content) -> Iterator[list[str]]:
@@ -27,9 +28,13 @@ def _records(content) -> Iterator[list[str]]:
 
 
 def split_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Split each file's bytes into CSV records; record 0 carries only the header."""
+    """Split each file's bytes into CSV records; record 0 carries only the header.
+
+    Every row also tells whether its file starts with a UTF-8 byte-order mark.
+    """
     for frame in batches:
         for path, content in zip(frame["path"], frame["content"]):
+            bom = bytes(content[:3]) == UTF8_BOM
             records = _records(content)
             header = next(records, [])
             nos, cells = [0], [None]
@@ -37,10 +42,15 @@ def split_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 nos.append(no)
                 cells.append(record)
                 if len(nos) >= BATCH_RECORDS:
-                    yield pd.DataFrame({"source_path": path, "record_no": nos, "header": [header] * len(nos), "cells": cells})
+                    yield _frame(path, bom, header, nos, cells)
                     nos, cells = [], []
             if nos:
-                yield pd.DataFrame({"source_path": path, "record_no": nos, "header": [header] * len(nos), "cells": cells})
+                yield _frame(path, bom, header, nos, cells)
+
+
+def _frame(path, bom, header, nos, cells) -> pd.DataFrame:
+    n = len(nos)
+    return pd.DataFrame({"source_path": path, "has_bom": bom, "record_no": nos, "header": [header] * n, "cells": cells})
 
 
 def first_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -33,7 +33,6 @@ from staylens.sources.csv_split import first_records, split_csv
 
 ENTITIES = ("listings", "reviews")
 SUPPORTED = {".csv": "csv", ".json": "json"}
-UTF8_BOM_HEX = "EFBBBF"
 
 # Columns the listing import types and reports, with their types.
 LISTING_COLUMNS = (
@@ -103,6 +102,7 @@ TABLE_SCHEMAS = {"listings": LISTINGS_TABLE_SCHEMA, "reviews": REVIEWS_TABLE_SCH
 CSV_RECORD_SCHEMA = T.StructType(
     [
         T.StructField("source_path", T.StringType()),
+        T.StructField("has_bom", T.BooleanType()),
         T.StructField("record_no", T.LongType()),
         T.StructField("header", T.ArrayType(T.StringType())),
         T.StructField("cells", T.ArrayType(T.StringType())),
@@ -151,7 +151,7 @@ def file_text(content: Column) -> Column:
 
 
 def csv_records(files: DataFrame) -> DataFrame:
-    """``source_path, record_no, header, cells`` for CSV files; record 0 of each file holds only its header."""
+    """``source_path, has_bom, record_no, header, cells`` for CSV files; record 0 of each file holds only its header."""
     return files.select("path", "content").mapInPandas(split_csv, CSV_RECORD_SCHEMA)
 
 
@@ -163,11 +163,11 @@ def csv_cell(name: str) -> Column:
 def csv_file_headers(files: DataFrame) -> DataFrame:
     """Each CSV file's header, record count and a group number per distinct column list."""
     csvs = classify_files(files).where(F.col("extension") == ".csv")
-    bom = csvs.select("path", (F.hex(F.substring("content", 1, 3)) == UTF8_BOM_HEX).alias("has_bom"))
-    parsed = csv_records(csvs).groupBy("source_path").agg(
-        F.max_by("header", "record_no").alias("columns"), F.count_if(F.col("record_no") > 0).alias("n_records")
+    per_file = csv_records(csvs).groupBy(F.col("source_path").alias("path")).agg(
+        F.bool_or("has_bom").alias("has_bom"),
+        F.max_by("header", "record_no").alias("columns"),
+        F.count_if(F.col("record_no") > 0).alias("n_records"),
     )
-    per_file = bom.join(parsed, bom.path == parsed.source_path).drop("source_path")
     first_path = per_file.groupBy("columns").agg(F.min("path").alias("_first"))
     groups = first_path.withColumn("header_group", F.row_number().over(Window.orderBy("_first")).cast("long"))
     return per_file.join(groups.select("columns", "header_group"), "columns").select(
