@@ -81,3 +81,11 @@ def rejected_numeric_cells_job(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_location(spark, "rejected_cells")
     rejected.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def rejected_review_cells_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine review cells (ids, reviewer ids, dates) that are not empty yet fail to type."""
+    rejected = L.rejected_numeric_cells(_files(spark, root), "reviews", dates=True)
+    path = fresh_location(spark, "rejected_review_cells")
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

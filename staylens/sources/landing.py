@@ -266,9 +266,10 @@ def import_records(files: DataFrame, entity: str) -> DataFrame:
     return typed(raw_cells(files, entity, [c for c, _ in declared]), declared)
 
 
-def rejected_numeric_cells(files: DataFrame, entity: str = "listings") -> DataFrame:
-    """Cells that are not empty yet fail to type into their numeric or boolean column."""
-    checked = [(c, t) for c, t in DECLARED[entity] if not isinstance(t, (T.StringType, T.DateType))]
+def rejected_numeric_cells(files: DataFrame, entity: str = "listings", dates: bool = False) -> DataFrame:
+    """Cells that are not empty yet fail to type into their numeric or boolean column (and date ones, if asked)."""
+    skipped = (T.StringType,) if dates else (T.StringType, T.DateType)
+    checked = [(c, t) for c, t in DECLARED[entity] if not isinstance(t, skipped)]
     raw = raw_cells(files, entity, [c for c, _ in checked])
     cells = F.array(
         *[

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from brute_import import import_rows, records, typed
+from brute_import import import_rows, importable, records, typed
 from compare import norm
 from staylens.sources import landing as L
 
@@ -154,3 +154,26 @@ def test_reimport_appends_the_same_rows_again(spark, odd_files, tmp_path):
     stored = spark.read.option("mergeSchema", "true").parquet(table)
     assert stored.count() == 2 * first
     assert dict(stored.dtypes)["price"] == "double" and dict(stored.dtypes)["source_file"] == "string"
+
+
+def test_rejected_review_cells_include_dates(spark, odd_files):
+    got = {(r.record_no, r.column_name): r.raw for r in L.rejected_numeric_cells(odd_files, "reviews", dates=True).collect()}
+    assert got == {(1, "date"): "2019-02-30"}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("entity,kinds", [("listings", LISTING_KINDS), ("reviews", REVIEW_KINDS)])
+def test_rejected_cells_like_plain_python(spark, data_dir, scale, entity, kinds):
+    files = spark.read.parquet(f"{data_dir}/{scale}/import_files.parquet")
+    pairs = [(r.path, bytes(r.content)) for r in files.select("path", "content").collect()]
+    want = set()
+    for path, content in pairs:
+        if not importable(path, entity):
+            continue
+        for no, cells in records(path, content):
+            for column, kind in kinds:
+                raw = cells.get(column)
+                if kind != "string" and raw not in (None, "") and typed(raw, kind) is None:
+                    want.add((path, no, column, raw))
+    got = {tuple(r) for r in L.rejected_numeric_cells(files, entity, dates=True).collect()}
+    assert got == want
