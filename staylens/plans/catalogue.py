@@ -52,7 +52,7 @@ def download_plan(pages: DataFrame) -> DataFrame:
     return catalogue_links(pages).groupBy("url").agg(
         F.min("kind").alias("kind"),
         F.min("path").alias("path"),
-        F.min("fetched_at").alias("first_seen"),
+        F.min("fetched_at").cast("timestamp").alias("first_seen"),
         F.count_distinct("page_id").alias("n_pages"),
     )
 

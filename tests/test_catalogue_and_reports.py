@@ -47,6 +47,7 @@ def test_sections_with_links(spark):
 
 def test_download_plan_first_seen(spark):
     plan = {r.url: r for r in catalogue.download_plan(_pages(spark)).collect()}
+    assert dict(catalogue.download_plan(_pages(spark)).dtypes)["first_seen"] == "timestamp"
     beta = plan["http://x.example.com/beta/listings.csv"]
     assert beta.n_pages == 2 and beta.first_seen == datetime.datetime(2019, 12, 1) and beta.kind == "listings"
 
