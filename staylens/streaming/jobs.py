@@ -6,7 +6,8 @@ micro-batch's changed rows with ``foreachBatch`` into its own folder,
 ``batch_id=<n>``, overwriting that folder.  A batch replayed after a restart
 rewrites the same folder, so nothing is lost or counted twice; the
 checkpoint keeps offsets and state.  The current result is the newest row of
-each key across the batch folders.
+each key across the batch folders; each run ends by writing it as a snapshot,
+so later reads skip the batches a snapshot covers.
 
 No watermark is set: the questions keep every key and accept rows however
 late they arrive, so state grows with the number of keys (listings,
@@ -15,6 +16,7 @@ reviewers, sample ids), not with the number of rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from staylens.session import fresh_location, read_table
+from staylens.operators.rows import union_by_name
 from staylens.sources import landing as L
 
 BATCH = "batch_id"
@@ -43,29 +46,79 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_until_caught_up(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now, then stop; resumes from ``checkpoint`` on the next call."""
+def run_until_caught_up(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str) -> int | None:
+    """Process everything available now, then stop; resumes from ``checkpoint`` on the next call.
+
+    Returns the id of the last batch written in this run, or None if nothing new arrived.
+    """
+    written: list[int] = []
+
+    def tracked(batch: DataFrame, batch_id: int) -> None:
+        sink(batch, batch_id)
+        written.append(batch_id)
+
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
+        .foreachBatch(tracked)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return max(written) if written else None
+
+
+SNAPSHOT = "upto"
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    """The batch id covered by the newest snapshot, from the snapshot file names alone."""
+    try:
+        files = spark.read.parquet(snapshots).inputFiles()
+    except AnalysisException:
+        return None
+    ids = [int(m.group(1)) for f in files if (m := re.search(rf"/{SNAPSHOT}=(\d+)/", f))]
+    return max(ids) if ids else None
 
 
-def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:
-    """The newest row of every key across the batch folders at ``path``."""
+def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema, snapshots: str | None = None) -> DataFrame:
+    """The newest row of every key: the newest snapshot (if any) plus the batch folders written after it.
+
+    Batch folders are partitions of ``path``, so those a snapshot covers are
+    pruned and never read.
+    """
+    covered = _latest_snapshot(spark, snapshots) if snapshots else None
+    parts = []
     try:
         log = spark.read.parquet(path)
+        parts.append(log if covered is None else log.where(F.col(BATCH) > covered))
     except AnalysisException:
+        pass
+    if covered is not None:
+        snap = spark.read.parquet(f"{snapshots}/{SNAPSHOT}={covered}")
+        parts.append(snap.withColumn(BATCH, F.lit(covered)))
+    if not parts:
         return spark.createDataFrame([], schema)
+    log = union_by_name(parts)
     values = [c for c in log.columns if c not in (*keys, BATCH)]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, location: str, keys: Sequence[str], schema, last_batch: int | None) -> None:
+    """Write the current rows as a snapshot covering every batch up to ``last_batch``.
+
+    Later reads start from the snapshot, so their cost follows the number of
+    keys, not the length of the stream's history.  Snapshots are new folders;
+    nothing is removed.
+    """
+    snapshots = f"{location}/snapshots"
+    if last_batch is None or last_batch == _latest_snapshot(spark, snapshots):
+        return
+    rows = current_rows(spark, f"{location}/result", keys, schema, snapshots)
+    rows.write.mode("overwrite").parquet(f"{snapshots}/{SNAPSHOT}={last_batch}")
+
+
 def all_rows(spark: SparkSession, path: str, schema) -> DataFrame:
     """Every row written by every batch (for append-only results)."""
     try:
@@ -103,8 +156,9 @@ def keep_current(
 ) -> DataFrame:
     """Run ``aggregate`` over ``stream`` in update mode, keeping results under ``location``; returns the current result."""
     agg = aggregate(stream)
-    run_until_caught_up(agg, "update", batch_writer(f"{location}/result"), f"{location}/checkpoint")
-    return current_rows(spark, f"{location}/result", keys, agg.schema)
+    last = run_until_caught_up(agg, "update", batch_writer(f"{location}/result"), f"{location}/checkpoint")
+    compact(spark, location, keys, agg.schema, last)
+    return current_rows(spark, f"{location}/result", keys, agg.schema, f"{location}/snapshots")
 
 
 def stream_reviewer_counts_job(spark: SparkSession, root: str) -> DataFrame:

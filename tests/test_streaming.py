@@ -55,6 +55,9 @@ def test_restarted_stream_equals_batch(spark, split_tables, name, aggregate, key
         result = S.keep_current(spark, S.table_stream(spark, root, name), aggregate, keys, location)
     expected = batch(spark.read.parquet(str(split_tables / "all" / f"{name}.parquet")))
     assert_same_dataframes(result, expected)
+    # Reading the whole change log, without the snapshots, gives the same rows.
+    assert list(Path(location, "snapshots").glob("upto=*"))
+    assert_same_dataframes(S.current_rows(spark, f"{location}/result", keys, result.schema), expected)
 
 
 def test_stream_import_equals_batch_import(spark, data_dir):
