@@ -47,18 +47,31 @@ def append_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_bucketed(
-    spark: SparkSession, df: DataFrame, key: str, path: str, buckets: int | None = None, name: str | None = None
+    spark: SparkSession,
+    df: DataFrame,
+    key: str,
+    path: str,
+    buckets: int | None = None,
+    name: str | None = None,
+    files_per_bucket: int = 4,
 ) -> DataFrame:
     """Write ``df`` bucketed and sorted by ``key`` as a catalog table stored at ``path``; return the table.
 
-    Rows are first shuffled into their buckets so each bucket is one file.
     Tables that should join without an exchange need the same bucket count.
+    Each bucket is written as up to ``files_per_bucket`` files: rows are
+    range-partitioned on (bucket, salt), where the salt is a hash of the whole
+    row, so every write task holds rows of one bucket only and a bucket that
+    holds a third of all rows is still written by several tasks.  The salt is
+    deterministic, so a retried task writes the same rows.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = name or f"bucketed_{uuid.uuid4().hex}"
+    bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_bucket))
+    slot = (bucket * files_per_bucket + salt).alias("_slot")
+    spread = df.repartitionByRange(buckets * files_per_bucket, slot).drop("_slot") if files_per_bucket > 1 else df.repartition(buckets, key)
     (
-        df.repartition(buckets, key)
-        .write.mode("overwrite")
+        spread.write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)
