@@ -176,3 +176,19 @@ def test_results_csv_and_wide_timing_matrix(spark, tmp_path):
     write_results_csv(report.drop("session_id").limit(1), str(tmp_path / "r"))
     back = spark.read.csv(str(tmp_path / "r"), header=True)
     assert back.columns == ["query", "benchmark_milliseconds", "cloud_platform"] and back.count() == 1
+
+
+def test_checked_broadcast_only_under_its_bound(spark):
+    from staylens.operators.joins import broadcast_if_bounded
+
+    small = spark.range(3).withColumnRenamed("id", "k")
+    big = spark.range(100).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(broadcast_if_bounded(small, max_rows=3), "k")._jdf.queryExecution().executedPlan().toString()
+        plain = big.join(broadcast_if_bounded(small, max_rows=2), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in plain
