@@ -62,11 +62,12 @@ def ordinal(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered 1..k.
 
-    ``orderBy().limit()`` plans as TakeOrderedAndProject: every task keeps
-    its own k best rows, so only k rows per task reach the final merge.
+    ``row_number() <= k`` over the whole order plans as TakeOrderedAndProject
+    feeding the numbering: every task keeps its own k best rows, only those
+    reach the final merge, and no exchange is needed.
     """
-    best = df.orderBy(*order).limit(k)
-    return best.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    return numbered.where(F.col(name) <= k)
 
 
 def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
