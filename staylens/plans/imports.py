@@ -67,6 +67,10 @@ def import_file_report_job(spark: SparkSession, root: str) -> DataFrame:
     return L.import_file_report(_files(spark, root))
 
 
+def import_folder_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    return L.import_folder_totals(_files(spark, root))
+
+
 def csv_file_headers_job(spark: SparkSession, root: str) -> DataFrame:
     return L.csv_file_headers(_files(spark, root))
 

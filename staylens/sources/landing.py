@@ -357,6 +357,22 @@ def import_file_report(files: DataFrame) -> DataFrame:
     return out.select("path", "extension", "kind", "direct", "rows", status.alias("status"), "folder_rows")
 
 
+def import_folder_totals(files: DataFrame) -> DataFrame:
+    """Per landing folder of listings or reviews: files by status, rows imported, and whether the import accepts it.
+
+    A folder that imports no rows fails the folder import (``ok`` is false).
+    """
+    report = import_file_report(files)
+    folders = classify_files(files).where(F.col("entity").isNotNull()).select("path", "folder", "entity")
+    joined = report.join(folders, "path")
+    return joined.groupBy("folder", "entity").agg(
+        F.count_if(F.col("status") == "imported").alias("n_imported"),
+        F.count_if(F.col("status") == "failed").alias("n_failed"),
+        F.count_if(F.col("status") == "skipped").alias("n_skipped"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+    ).withColumn("ok", F.col("rows") > 0)
+
+
 # --- writing -------------------------------------------------------------------
 
 HEADER_SCHEMA = T.StructType([T.StructField("source_path", T.StringType()), T.StructField("header", T.ArrayType(T.StringType()))])

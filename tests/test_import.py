@@ -177,3 +177,12 @@ def test_rejected_cells_like_plain_python(spark, data_dir, scale, entity, kinds)
                     want.add((path, no, column, raw))
     got = {tuple(r) for r in L.rejected_numeric_cells(files, entity, dates=True).collect()}
     assert got == want
+
+
+def test_folder_totals(spark, odd_files):
+    rows = {r.folder.rsplit("/", 2)[-2] + "/" + r.entity: r for r in L.import_folder_totals(odd_files).collect()}
+    listings = rows["b1/listings"]
+    # archive/old.csv sits in a subfolder, so it belongs to no listings folder.
+    assert (listings.n_imported, listings.n_failed, listings.n_skipped, listings.rows, listings.ok) == (4, 3, 3, 11, True)
+    reviews = rows["b1/reviews"]
+    assert (reviews.n_imported, reviews.rows, reviews.ok) == (1, 2, True)
