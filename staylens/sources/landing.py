@@ -184,11 +184,12 @@ _COLUMNS = "map<string,map<string,string>>"
 def json_records(files: DataFrame) -> DataFrame:
     """``source_path, record_no, fields`` (a map of raw JSON texts) for JSON record files."""
     text = files.select(F.col("path").alias("source_path"), file_text(F.col("content")).alias("_text"))
-    as_array = text.select(
-        "source_path", F.posexplode(F.from_json("_text", _RECORDS)).alias("_pos", "fields")
-    ).where(F.col("fields").isNotNull())
+    # Each file is parsed in the one layout its first character allows.
+    arrays = F.when(F.col("_text").rlike(r"^\s*\["), F.from_json("_text", _RECORDS))
+    objects = F.when(F.col("_text").rlike(r"^\s*\{"), F.from_json("_text", _COLUMNS))
+    as_array = text.select("source_path", F.posexplode(arrays).alias("_pos", "fields")).where(F.col("fields").isNotNull())
     as_array = as_array.select("source_path", (F.col("_pos") + 1).cast("long").alias("record_no"), "fields")
-    columns = text.select("source_path", F.explode(F.from_json("_text", _COLUMNS)).alias("_column", "_values"))
+    columns = text.select("source_path", F.explode(objects).alias("_column", "_values"))
     cells = columns.select("source_path", "_column", F.explode("_values").alias("_index", "_value"))
     by_index = cells.groupBy("source_path", "_index").agg(
         F.map_from_entries(F.collect_list(F.struct("_column", "_value"))).alias("fields")
