@@ -40,16 +40,33 @@ def number_text(cell: Column) -> Column:
 
 
 def to_double(cell: Column) -> Column:
-    return number_text(cell).try_cast(T.DoubleType())
+    """The cell as a finite double; a value that overflows to infinity is no number."""
+    value = number_text(cell).try_cast(T.DoubleType())
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
 def to_whole(cell: Column, data_type: T.DataType = T.LongType()) -> Column:
-    """A whole number of ``data_type``; fractions and out-of-range values are null."""
+    """A whole number of ``data_type``; fractions and out-of-range values are null.
+
+    Plain integers cast directly; a plain decimal is whole when its fraction is
+    all zeros; an exponent form is whole when its exact decimal value has no
+    fraction and agrees with its double value (so tiny fractions are not
+    rounded to zero).
+    """
     text = number_text(cell)
+    digits = F.regexp_extract(text, r"^[+-]?([0-9]*)[.]0*$", 1)
+    integer_part = F.concat(F.regexp_extract(text, r"^([+-]?)", 1), F.when(digits == "", F.lit("0")).otherwise(digits))
     exact = text.try_cast(T.DecimalType(38, 18))
-    whole = F.when(exact == F.floor(exact), exact)
-    digits_only = text.rlike(r"^[+-]?[0-9]+$")
-    return F.when(digits_only, text.try_cast(data_type)).otherwise(whole.try_cast(data_type))
+    approx = text.try_cast(T.DoubleType())
+    scientific = (
+        F.when(text.rlike(r"^[+-]?0*[.]?0*[eE]"), F.lit(0))
+        .when((approx != 0) & (exact == F.floor(exact)) & (exact.cast(T.DoubleType()) == approx), exact)
+    )
+    return (
+        F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(data_type))
+        .when(text.rlike(r"^[+-]?[0-9]*[.]0*$"), integer_part.try_cast(data_type))
+        .when(text.rlike(r"[eE]"), scientific.try_cast(data_type))
+    )
 
 
 def to_boolean(cell: Column) -> Column:

@@ -30,13 +30,13 @@ def typed(cell, kind):
         if s is None:
             return None
         d = decimal.Decimal(s)
-        if d != d.to_integral_value():
+        if not -LIMITS[kind] <= d < LIMITS[kind] or d != d.to_integral_value():
             return None
-        v = int(d)
-        return v if -LIMITS[kind] <= v < LIMITS[kind] else None
+        return int(d)
     if kind == "double":
         s = number_text(cell)
-        return float(s) if s is not None else None
+        value = float(s) if s is not None else None
+        return None if value is None or value in (float("inf"), float("-inf")) else value
     if kind == "boolean":
         return {"t": True, "true": True, "f": False, "false": False}.get(cell)
     if kind == "date":
