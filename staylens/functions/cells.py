@@ -7,7 +7,8 @@ plain Spark expressions, so they run inside whole-stage code generation.
   cell exactly, a lone space included.
 * Numbers: drop one leading ``$``, trim spaces, drop thousands commas; what
   is left must be a decimal number with an optional sign, fraction and
-  exponent.  Anything else (``95%``, ``N/A``, ``NaN``, ``$$5``) is null.
+  exponent.  Anything else (``95%``, ``N/A``, ``NaN``, ``$$5``, a value that
+  overflows a double) is null.
   Whole-number columns also reject fractions and values outside their range.
 * Booleans: ``t``/``true`` and ``f``/``false``; anything else is null.
 * Dates: ``yyyy-mm-dd``; anything else is null.
