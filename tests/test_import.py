@@ -186,3 +186,26 @@ def test_folder_totals(spark, odd_files):
     assert (listings.n_imported, listings.n_failed, listings.n_skipped, listings.rows, listings.ok) == (4, 3, 3, 11, True)
     reviews = rows["b1/reviews"]
     assert (reviews.n_imported, reviews.rows, reviews.ok) == (1, 2, True)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_csv_split_agrees_with_duckdb_reader(spark, data_dir, scale, tmp_path):
+    import duckdb
+
+    files = spark.read.parquet(f"{data_dir}/{scale}/import_files.parquet")
+    csvs = [r for r in files.select("path", "content").collect() if r.path.endswith(".csv") and r.content]
+    parsed = L.csv_records(files.where(files.path.endswith(".csv")))
+    got = {}
+    for r in parsed.where("record_no > 0").collect():
+        got.setdefault(r.source_path, []).append((r.record_no, [c if c != "" else None for c in r.cells]))
+    con = duckdb.connect()
+    for i, r in enumerate(csvs):
+        local = tmp_path / f"f{i}.csv"
+        local.write_bytes(bytes(r.content))
+        dq = chr(34)
+        options = f"header=true, all_varchar=true, quote='{dq}', escape='{dq}', delim=',', strict_mode=false, null_padding=true, parallel=false"
+        rows = con.execute(f"SELECT * FROM read_csv('{local}', {options})").fetchall()
+        mine = [cells for _, cells in sorted(got.get(r.path, []))]
+        assert len(mine) == len(rows), r.path
+        for a, b in zip(mine, rows):
+            assert a[: len(b)] == [None if v in ("",) else v for v in b][: len(a)], r.path
