@@ -353,9 +353,10 @@ def import_file_report(files: DataFrame) -> DataFrame:
     rows = F.when(imported, F.coalesce(F.col("_n"), F.lit(0))).cast("long")
     out = out.select("path", "folder", "extension", "kind", "direct", rows.alias("rows"))
     status = F.when(~imported, "skipped").when(F.col("rows") > 0, "imported").otherwise("failed")
-    totals = out.where(F.col("direct")).groupBy("folder").agg(F.sum(F.coalesce("rows", F.lit(0))).cast("long").alias("folder_rows"))
-    out = out.join(totals, "folder", "left")
-    return out.select("path", "extension", "kind", "direct", "rows", status.alias("status"), "folder_rows")
+    # One row per file, so a folder's window holds its file list, not its records.
+    folder_total = F.sum(F.coalesce("rows", F.lit(0))).over(Window.partitionBy("folder")).cast("long")
+    folder_rows = F.when(F.col("direct"), folder_total)
+    return out.select("path", "extension", "kind", "direct", "rows", status.alias("status"), folder_rows.alias("folder_rows"))
 
 
 def import_folder_totals(files: DataFrame) -> DataFrame:
