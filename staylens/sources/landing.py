@@ -168,11 +168,10 @@ def csv_file_headers(files: DataFrame) -> DataFrame:
         F.max_by("header", "record_no").alias("columns"),
         F.count_if(F.col("record_no") > 0).alias("n_records"),
     )
-    first_path = per_file.groupBy("columns").agg(F.min("path").alias("_first"))
-    groups = first_path.withColumn("header_group", F.row_number().over(Window.orderBy("_first")).cast("long"))
-    return per_file.join(groups.select("columns", "header_group"), "columns").select(
-        "path", "has_bom", "columns", "n_records", "header_group"
-    )
+    # Windows over one row per file: the smallest path of each column list, then its rank.
+    first = per_file.withColumn("_first", F.min("path").over(Window.partitionBy("columns")))
+    group = F.dense_rank().over(Window.orderBy("_first")).cast("long")
+    return first.select("path", "has_bom", "columns", "n_records", group.alias("header_group"))
 
 
 # --- JSON -----------------------------------------------------------------

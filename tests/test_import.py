@@ -209,3 +209,23 @@ def test_csv_split_agrees_with_duckdb_reader(spark, data_dir, scale, tmp_path):
         assert len(mine) == len(rows), r.path
         for a, b in zip(mine, rows):
             assert a[: len(b)] == [None if v in ("",) else v for v in b][: len(a)], r.path
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_csv_headers_like_plain_python(spark, data_dir, scale):
+    import csv
+    import io
+
+    files = spark.read.parquet(f"{data_dir}/{scale}/import_files.parquet")
+    heads = {}
+    for r in files.collect():
+        if r.path.endswith(".csv"):
+            recs = [x for x in csv.reader(io.StringIO(bytes(r.content).decode("utf-8-sig"), newline="")) if x]
+            heads[r.path] = (bytes(r.content[:3]) == b"\xef\xbb\xbf", recs[0] if recs else [], max(len(recs) - 1, 0))
+    first = {}
+    for path in sorted(heads):
+        first.setdefault(tuple(heads[path][1]), path)
+    order = sorted(first.values())
+    want = {p: (*v, order.index(first[tuple(v[1])]) + 1) for p, v in heads.items()}
+    got = {r.path: (r.has_bom, r.columns, r.n_records, r.header_group) for r in L.csv_file_headers(files).collect()}
+    assert got == want
