@@ -229,3 +229,35 @@ def test_csv_headers_like_plain_python(spark, data_dir, scale):
     want = {p: (*v, order.index(first[tuple(v[1])]) + 1) for p, v in heads.items()}
     got = {r.path: (r.has_bom, r.columns, r.n_records, r.header_group) for r in L.csv_file_headers(files).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_inferred_types_like_plain_python(spark, data_dir, scale):
+    import csv
+    import io
+
+    files = spark.read.parquet(f"{data_dir}/{scale}/import_files.parquet")
+    stats, n_files = {}, {}
+    for r in files.collect():
+        if not (importable(r.path, "listings") and r.path.endswith(".csv")):
+            continue
+        recs = [x for x in csv.reader(io.StringIO(bytes(r.content).decode("utf-8-sig"), newline="")) if x]
+        if not recs:
+            continue
+        header = recs[0]
+        for name in set(header):
+            n_files[name] = n_files.get(name, 0) + 1
+            stats.setdefault(name, [0, 0, 0])
+        for rec in recs[1:]:
+            for name, cell in zip(header, rec):
+                if cell.strip(" ") == "" or cell.strip(" ").lower() == "nan":
+                    continue
+                s = stats[name]
+                s[0] += 1
+                s[1] += typed(cell, "bigint") is None
+                s[2] += typed(cell, "double") is None
+    def kind(n, not_whole, not_number):
+        return "string" if n == 0 else "bigint" if not_whole == 0 else "double" if not_number == 0 else "string"
+    want = {c: (kind(*s), s[0], n_files[c]) for c, s in stats.items()}
+    got = {r.column_name: (r.inferred_type, r.n_cells, r.n_files) for r in L.infer_cell_types(files).collect()}
+    assert got == want
