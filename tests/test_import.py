@@ -261,3 +261,58 @@ def test_inferred_types_like_plain_python(spark, data_dir, scale):
     want = {c: (kind(*s), s[0], n_files[c]) for c, s in stats.items()}
     got = {r.column_name: (r.inferred_type, r.n_cells, r.n_files) for r in L.infer_cell_types(files).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_json_reports_like_plain_python(spark, data_dir, scale):
+    import re
+
+    files = spark.read.parquet(f"{data_dir}/{scale}/import_files.parquet")
+    pairs = [(r.path, bytes(r.content)) for r in files.select("path", "content").collect()]
+    shapes, recs = {}, set()
+    for path, content in pairs:
+        if not path.endswith(".json"):
+            continue
+        try:
+            doc = json.loads(content.decode("utf-8-sig"))
+        except ValueError:
+            doc = None
+        if isinstance(doc, dict):
+            shapes[path] = ("object", len(doc), None)
+        elif isinstance(doc, list):
+            shapes[path] = ("array", None, len(doc))
+        else:
+            shapes[path] = ("invalid", None, None)
+        m = re.search(r"/[0-9]+(listings|reviews)\.json$", path)
+        if m:
+            for no, cells in records(path, content):
+                n = sum(v is not None for v in cells.values())
+                recs.add((path, m.group(1), no, typed(cells.get("id"), "bigint"), typed(cells.get("listing_id"), "bigint"), n))
+    got = {r.path: (r.kind, r.n_fields, r.n_elements) for r in L.import_json_documents(files).collect()}
+    assert got == shapes
+    got = {(r.path, r.entity, r.record_no, r.id, r.listing_id, r.n_fields) for r in L.load_json_records(files).collect()}
+    assert got == recs
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_file_report_like_plain_python(spark, data_dir, scale):
+    import re
+
+    files = spark.read.parquet(f"{data_dir}/{scale}/import_files.parquet")
+    pairs = [(r.path, bytes(r.content)) for r in files.select("path", "content").collect()]
+    per_file = {}
+    for path, content in pairs:
+        folder, _, name = path.rpartition("/")
+        m = re.search(r"(\.[A-Za-z]+)$", name)
+        ext = m.group(1) if m else None
+        kind = {".csv": "csv", ".json": "json"}.get(ext, "unsupported")
+        direct = folder.endswith("/listings") or folder.endswith("/reviews")
+        rows = len(records(path, content)) if direct and kind != "unsupported" else None
+        status = "skipped" if rows is None else "imported" if rows > 0 else "failed"
+        per_file[path] = [folder, ext, kind, direct, rows, status]
+    totals = {}
+    for folder, *_, rows, _status in per_file.values():
+        totals[folder] = totals.get(folder, 0) + (rows or 0)
+    want = {p: (e, k, d, r, s, totals[f] if d else None) for p, (f, e, k, d, r, s) in per_file.items()}
+    got = {r.path: (r.extension, r.kind, r.direct, r.rows, r.status, r.folder_rows) for r in L.import_file_report(files).collect()}
+    assert got == want
