@@ -316,3 +316,31 @@ def test_file_report_like_plain_python(spark, data_dir, scale):
     want = {p: (e, k, d, r, s, totals[f] if d else None) for p, (f, e, k, d, r, s) in per_file.items()}
     got = {r.path: (r.extension, r.kind, r.direct, r.rows, r.status, r.folder_rows) for r in L.import_file_report(files).collect()}
     assert got == want
+
+
+def test_appended_listings_like_plain_python(spark, data_dir, tmp_path):
+    from collections import Counter
+
+    from staylens.plans.imports import append_imported_listings
+
+    root = f"{data_dir}/sf0.01"
+    listings = spark.read.parquet(f"{root}/listings.parquet")
+    files = spark.read.parquet(f"{root}/import_files.parquet")
+    got = append_imported_listings(spark, listings, files, str(tmp_path / "listings"))
+    kinds = {f.name: f.dataType.simpleString() for f in listings.schema.fields}
+    want = [tuple(norm(v) for v in r) for r in listings.collect()]
+    for path, content in [(r.path, bytes(r.content)) for r in files.select("path", "content").collect()]:
+        if not importable(path, "listings"):
+            continue
+        for _, cells in records(path, content):
+            row = []
+            for column, kind in kinds.items():
+                if column == "source_file":
+                    row.append(path)
+                elif kind.startswith("array"):
+                    row.append(None)
+                else:
+                    row.append(norm(typed(cells.get(column), kind)))
+            want.append(tuple(row))
+    assert got.columns == listings.columns
+    assert Counter(tuple(norm(v) for v in r) for r in got.collect()) == Counter(want)
