@@ -16,7 +16,9 @@ plain Spark expressions, so they run inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,21 +42,20 @@ def number_text(cell: Column) -> Column:
     return F.when(cleaned.rlike(NUMBER_PATTERN), cleaned)
 
 
-def to_double(cell: Column) -> Column:
-    """The cell as a finite double; a value that overflows to infinity is no number."""
-    value = number_text(cell).try_cast(T.DoubleType())
+def double_of_text(text: Column) -> Column:
+    """Number text (see :func:`number_text`) as a finite double; overflow to infinity is no number."""
+    value = text.try_cast(T.DoubleType())
     return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
-def to_whole(cell: Column, data_type: T.DataType = T.LongType()) -> Column:
-    """A whole number of ``data_type``; fractions and out-of-range values are null.
+def whole_of_text(text: Column, data_type: T.DataType = T.LongType()) -> Column:
+    """Number text as a whole number of ``data_type``; fractions and out-of-range values are null.
 
     Plain integers cast directly; a plain decimal is whole when its fraction is
     all zeros; an exponent form is whole when its exact decimal value has no
     fraction and agrees with its double value (so tiny fractions are not
     rounded to zero).
     """
-    text = number_text(cell)
     digits = F.regexp_extract(text, r"^[+-]?([0-9]*)[.]0*$", 1)
     integer_part = F.concat(F.regexp_extract(text, r"^([+-]?)", 1), F.when(digits == "", F.lit("0")).otherwise(digits))
     exact = text.try_cast(T.DecimalType(38, 18))
@@ -70,6 +71,14 @@ def to_whole(cell: Column, data_type: T.DataType = T.LongType()) -> Column:
     )
 
 
+def to_double(cell: Column) -> Column:
+    return double_of_text(number_text(cell))
+
+
+def to_whole(cell: Column, data_type: T.DataType = T.LongType()) -> Column:
+    return whole_of_text(number_text(cell), data_type)
+
+
 def to_boolean(cell: Column) -> Column:
     return F.when(cell.isin(*TRUE_WORDS), F.lit(True)).when(cell.isin(*FALSE_WORDS), F.lit(False))
 
@@ -93,6 +102,36 @@ def typed_cell(cell: Column, data_type: T.DataType) -> Column:
     return F.lit(None).cast(data_type)
 
 
+def _is_whole(data_type: T.DataType) -> bool:
+    return isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType))
+
+
+def _is_fractional(data_type: T.DataType) -> bool:
+    return isinstance(data_type, (T.DoubleType, T.FloatType))
+
+
+def typed_columns(df: DataFrame, specs: Sequence[tuple[str, Column, T.DataType]], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` plus one column per ``(name, raw cell, type)``, typed like :func:`typed_cell`.
+
+    Two projections: the first cleans each numeric cell's text once, the
+    second converts it.  The optimizer keeps them apart because each cleaned
+    text is used several times, so every regex runs once per cell and the
+    generated code stays within the compiler's method size for wide tables.
+    """
+    first = [F.col(f"`{c}`") for c in keep]
+    second = [F.col(f"`{c}`") for c in keep]
+    for i, (name, cell, data_type) in enumerate(specs):
+        tmp = f"_cell{i}"
+        if _is_whole(data_type) or _is_fractional(data_type):
+            first.append(number_text(cell).alias(tmp))
+            conv = whole_of_text(F.col(tmp), data_type) if _is_whole(data_type) else double_of_text(F.col(tmp)).cast(data_type)
+        else:
+            first.append(cell.alias(tmp))
+            conv = typed_cell(F.col(tmp), data_type)
+        second.append(conv.alias(name))
+    return df.select(*first).select(*second)
+
+
 def concat_location(neighbourhood: Column, place: Column) -> Column:
     """``neighbourhood, place``; null when either part is null."""
     return F.concat(neighbourhood, F.lit(", "), place)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.functions.cells import empty_to_null, typed_cell
+from staylens.functions.cells import double_of_text, empty_to_null, number_text, typed_cell, typed_columns, whole_of_text
 from staylens.operators.rows import union_by_name
 from staylens.sources.csv_split import first_records, split_csv
 
@@ -233,15 +233,10 @@ def load_json_records(files: DataFrame) -> DataFrame:
     records = json_records(named.select("path", "content"))
     entity = F.regexp_extract(F.col("source_path"), r"[0-9]+(listings|reviews)\.json$", 1)
     n_fields = F.size(F.map_filter("fields", lambda k, v: v.isNotNull())).cast("long")
-    return records.select(
-        F.col("source_path").alias("path"),
-        entity.alias("entity"),
-        "record_no",
-        typed_cell(empty_to_null(json_cell("id")), T.LongType()).alias("id"),
-        typed_cell(empty_to_null(json_cell("listing_id")), T.LongType()).alias("listing_id"),
-        n_fields.alias("n_fields"),
-        "fields",
-    )
+    specs = [(c, empty_to_null(json_cell(c)), T.LongType()) for c in ("id", "listing_id")]
+    out = typed_columns(records.withColumn("entity", entity).withColumn("n_fields", n_fields), specs,
+                        keep=["source_path", "entity", "record_no", "n_fields", "fields"])
+    return out.select(F.col("source_path").alias("path"), "entity", "record_no", "id", "listing_id", "n_fields", "fields")
 
 
 # --- typed import -----------------------------------------------------------
@@ -257,7 +252,8 @@ def raw_cells(files: DataFrame, entity: str, columns: Sequence[str]) -> DataFram
 
 
 def typed(raw: DataFrame, types: Sequence[tuple[str, T.DataType]]) -> DataFrame:
-    return raw.select("source_path", "record_no", *[typed_cell(empty_to_null(F.col(c)), t).alias(c) for c, t in types])
+    specs = [(c, empty_to_null(F.col(f"`{c}`")), t) for c, t in types]
+    return typed_columns(raw, specs, keep=["source_path", "record_no"])
 
 
 def import_records(files: DataFrame, entity: str) -> DataFrame:
@@ -271,13 +267,15 @@ def rejected_numeric_cells(files: DataFrame, entity: str = "listings", dates: bo
     skipped = (T.StringType,) if dates else (T.StringType, T.DateType)
     checked = [(c, t) for c, t in DECLARED[entity] if not isinstance(t, skipped)]
     raw = raw_cells(files, entity, [c for c, _ in checked])
+    specs = [(f"_typed_{c}", empty_to_null(F.col(f"`{c}`")), t) for c, t in checked]
+    both = typed_columns(raw, specs, keep=["source_path", "record_no", *[c for c, _ in checked]])
     cells = F.array(
         *[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw"), typed_cell(empty_to_null(F.col(c)), t).isNull().alias("bad"))
-            for c, t in checked
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw"), F.col(f"_typed_{c}").isNull().alias("bad"))
+            for c, _ in checked
         ]
     )
-    exploded = raw.select("source_path", "record_no", F.explode(cells).alias("_c"))
+    exploded = both.select("source_path", "record_no", F.explode(cells).alias("_c"))
     return exploded.where(F.col("_c.raw").isNotNull() & (F.col("_c.raw") != "") & F.col("_c.bad")).select(
         "source_path", "record_no", "_c.column_name", "_c.raw"
     )
@@ -311,10 +309,29 @@ def inferred_kind(n_cells, not_whole, not_number):
 
 
 def infer_column_types(raw: DataFrame, columns: Sequence[str]) -> dict[str, T.DataType]:
-    """Types for undeclared columns from all their cells, in one aggregate pass (a one-row profile)."""
+    """Types for undeclared columns from all their cells, in one aggregate pass (a one-row profile).
+
+    Each column's number text is cleaned once in a projection before the
+    aggregate, which keeps the generated code small for wide files.
+    """
     if not columns:
         return {}
-    profile = raw.agg(*[a for i, c in enumerate(columns) for a in cell_profile(F.col(f"`{c}`"), f"c{i}")]).first()
+    prepared = raw.select(
+        *[F.col(f"`{c}`").alias(f"_c{i}") for i, c in enumerate(columns)],
+        *[number_text(F.col(f"`{c}`")).alias(f"_t{i}") for i, c in enumerate(columns)],
+    )
+    aggs = []
+    for i in range(len(columns)):
+        trimmed = F.trim(F.col(f"_c{i}"))
+        counted = (trimmed != "") & (F.lower(trimmed) != "nan")
+        whole = whole_of_text(F.col(f"_t{i}"), T.LongType()).isNotNull()
+        number = double_of_text(F.col(f"_t{i}")).isNotNull()
+        aggs += [
+            F.count_if(counted).alias(f"c{i}n_cells"),
+            F.count_if(counted & ~whole).alias(f"c{i}_not_whole"),
+            F.count_if(counted & ~number).alias(f"c{i}_not_number"),
+        ]
+    profile = prepared.agg(*aggs).first()
     kinds = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
     return {
         c: kinds[inferred_kind(profile[f"c{i}n_cells"], profile[f"c{i}_not_whole"], profile[f"c{i}_not_number"])]
@@ -394,18 +411,24 @@ def table_rows(raw: DataFrame, entity: str, extra_columns: Sequence[str] = (), e
     Other file columns follow, typed by ``extra_types`` (text when not given).
     """
     schema = TABLE_SCHEMAS[entity]
+    extra_types = extra_types or {}
+    extras = [c for c in extra_columns if c not in schema.fieldNames() and c in raw.columns]
+    specs = [
+        (f.name, empty_to_null(F.col(f"`{f.name}`")), f.dataType)
+        for f in schema.fields
+        if f.name != "source_file" and not isinstance(f.dataType, (T.ArrayType, T.MapType)) and f.name in raw.columns
+    ]
+    specs += [(c, empty_to_null(F.col(f"`{c}`")), extra_types.get(c, T.StringType())) for c in extras]
+    typed_rows = typed_columns(raw, specs, keep=["source_path"])
     cols = []
     for f in schema.fields:
         if f.name == "source_file":
             cols.append(F.col("source_path").alias("source_file"))
-        elif isinstance(f.dataType, (T.ArrayType, T.MapType)) or f.name not in raw.columns:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif any(name == f.name for name, _, _ in specs):
+            cols.append(F.col(f"`{f.name}`"))
         else:
-            cols.append(typed_cell(empty_to_null(F.col(f.name)), f.dataType).alias(f.name))
-    extras = [c for c in extra_columns if c not in schema.fieldNames() and c in raw.columns]
-    extra_types = extra_types or {}
-    cols += [typed_cell(empty_to_null(F.col(f"`{c}`")), extra_types.get(c, T.StringType())).alias(c) for c in extras]
-    return raw.select(*cols)
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return typed_rows.select(*cols, *[F.col(f"`{c}`") for c in extras])
 
 
 def check_folders(files: DataFrame, raw: DataFrame, entity: str) -> None:
