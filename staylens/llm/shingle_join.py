@@ -10,6 +10,7 @@ posting lists of their own.  Every candidate link is then verified on the whole
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,12 @@ from staylens.llm.components import connected_components
 from staylens.llm.hashing import WordHasher, mixed, shingle_sets
 from staylens.llm.storage import stored
 
-SLOTS = 1 << 16  # counters of the frequency table
-FILTER_BITS = 1 << 26  # bits of the filter that picks the texts to verify
+SLOTS = 1 << 20  # counters of the frequency table
+PART = 1 << 14  # counters that travel as one row
+COUNTED = np.uint64(3 << 61)  # shingles with smaller hashes are counted: prefixes seldom reach beyond them
 HOT_ROWS = 1_000_000  # index entries of one signature that stay in one task
+CROWD = 48  # sets under one leader beyond which they are compared in blocks
+BLOCK = 1024  # sets of a crowd that are compared at a time
 EMIT = 1 << 17  # rows per batch handed back to Spark
 
 
@@ -35,35 +39,53 @@ def _bands(percent: int) -> np.ndarray:
 
 
 def _profiles(width: int):
-    """Per document the size of its shingle set and a key that equal sets share; per task the shingles in each slot."""
+    """Per document its set's size, key and outline; per task the number of documents with a shingle in each slot."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher, counts = WordHasher(), np.zeros(SLOTS, dtype=np.int64)
+        hasher, counts = WordHasher(), np.zeros(SLOTS, dtype=np.uint32)
         for frame in batches:
-            sizes, keys = [], []
+            sizes, keys, outlines = [], [], []
             for tokens in shingle_sets(hasher, frame["text"], width):
-                np.add.at(counts, (tokens & np.uint64(SLOTS - 1)).astype(np.int64), 1)
+                low = tokens[: np.searchsorted(tokens, COUNTED)]
+                np.add.at(counts, (low & np.uint64(SLOTS - 1)).astype(np.int64), 1)
                 sizes.append(len(tokens))
                 keys.append(set_key(tokens))
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "set_key": keys, "slot": -1, "n": sizes})
-        used = np.flatnonzero(counts)
-        yield pd.DataFrame({"doc_id": None, "set_key": 0, "slot": used, "n": counts[used]})
+                outlines.append(outline(tokens))
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "set_key": keys, "slot": -1, "n": sizes, "bits": outlines})
+        for slot in range(0, SLOTS, PART):
+            yield pd.DataFrame({"doc_id": [None], "set_key": 0, "slot": slot, "n": 0, "bits": [counts[slot : slot + PART].tobytes()]})
 
     return run
 
 
+def outline(tokens: np.ndarray) -> bytes:
+    """A bit for every shingle, in about as many places as there are shingles."""
+    size = 1 << max(len(tokens) - 1, 63).bit_length()
+    found = np.zeros(size, dtype=bool)
+    found[(tokens & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(found).tobytes()
+
+
 def set_key(tokens: np.ndarray) -> int:
     """A 64-bit key of a set of shingle hashes; two different sets share one with a chance of 2**-64."""
     return int(np.add.reduce(tokens, dtype=np.uint64).view(np.int64)) ^ len(tokens)
 
 
-def often_shared(slots: DataFrame) -> np.ndarray:
+def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    totals: dict[int, np.ndarray] = {}
+    for frame in batches:
+        for slot, part in zip(frame["slot"], frame["bits"]):
+            totals[slot] = totals.get(slot, 0) + np.frombuffer(part, np.uint32).astype(np.int64)
+    yield pd.DataFrame({"slot": list(totals), "bits": [t.tobytes() for t in totals.values()]})
+
+
+def often_shared(parts: DataFrame) -> np.ndarray:
     """Estimated documents per shingle slot beyond the even background of rare shingles: ``SLOTS`` numbers."""
     counts = np.zeros(SLOTS, dtype=np.int64)
-    for slot, n in slots.groupBy("slot").agg(F.sum("n")).collect():
-        counts[slot] = n
+    for slot, total in parts.repartition("slot").mapInPandas(_summed, "slot int, bits binary").collect():
+        counts[slot : slot + PART] = np.frombuffer(total, np.int64)
     usual = float(np.median(counts))
-    return np.where(counts > usual + 8 * np.sqrt(usual) + 8, counts - int(usual), 0)
+    return np.where(counts > usual + 6 * np.sqrt(usual) + 6, counts - int(usual), 0).astype(np.int32)
 
 
 def signatures(tokens: np.ndarray, often: np.ndarray, bands: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +124,12 @@ def _index_entries(width: int, often: np.ndarray, percent: int, hot_rows: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher, bands, seen = WordHasher(), _bands(percent), set()
-        sigs, keys, parts, held = [], [], [], 0
+        sigs, keys, parts, sizes, held = [], [], [], [], 0
+
+        def batch() -> pd.DataFrame:
+            columns = {"sig": sigs, "part": parts, "set_key": keys, "n": sizes}
+            return pd.DataFrame({name: np.concatenate(arrays) for name, arrays in columns.items()})
+
         for frame in batches:
             for tokens in shingle_sets(hasher, frame["text"], width):
                 key = set_key(tokens)
@@ -113,13 +140,14 @@ def _index_entries(width: int, often: np.ndarray, percent: int, hot_rows: int):
                 salts = count // hot_rows + 1
                 sigs.append(sig.view(np.int64))
                 keys.append(np.full(len(sig), key))
-                parts.append(np.where(salts > 1, 1 + np.abs(key) % salts, 0))
+                parts.append(np.where(salts > 1, 1 + np.abs(key) % salts, 0).astype(np.int32))
+                sizes.append(np.full(len(sig), len(tokens)))
                 held += len(sig)
                 if held >= EMIT:
-                    yield pd.DataFrame({"sig": np.concatenate(sigs), "part": np.concatenate(parts).astype(np.int32), "set_key": np.concatenate(keys)})
-                    sigs, keys, parts, held = [], [], [], 0
+                    yield batch()
+                    sigs, keys, parts, sizes, held = [], [], [], [], 0
         if held:
-            yield pd.DataFrame({"sig": np.concatenate(sigs), "part": np.concatenate(parts).astype(np.int32), "set_key": np.concatenate(keys)})
+            yield batch()
 
     return run
 
@@ -139,66 +167,50 @@ def _shared_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = run == run[-1]
         out = rows[new & several & ~last]
         if len(out):
-            yield out[["sig", "set_key"]]
+            yield out[["sig", "set_key", "n"]]
         tail = rows[last & new]
         if len(tail) > 1:  # the open run is shared already: pass on all but one row that keeps it open
-            yield tail.iloc[:-1][["sig", "set_key"]]
+            yield tail.iloc[:-1][["sig", "set_key", "n"]]
             tail = tail.iloc[-1:].assign(part=1)
         held = tail
     if held is not None and len(held) and held["part"].iloc[0] > 0:
-        yield held[["sig", "set_key"]]
+        yield held[["sig", "set_key", "n"]]
 
 
-def _sets_of(width: int, wanted: np.ndarray):
-    """The shingle sets of the documents that the filter ``wanted`` lets through."""
+def _sets(width: int):
+    """The shingle set of every document, once a task."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher, seen = WordHasher(), set()
         for frame in batches:
-            hit = _in_filter(frame["doc_id"].to_numpy(dtype=np.int64), wanted)
-            keys, sets = [], []
-            for tokens in shingle_sets(hasher, frame["text"][hit], width):
-                key = set_key(tokens)
-                if key not in seen:
-                    seen.add(key)
-                    keys.append(key)
-                    sets.append(tokens.tobytes())
-            yield pd.DataFrame({"set_key": np.array(keys, dtype=np.int64), "tokens": sets})
+            found = {set_key(tokens): tokens.tobytes() for tokens in shingle_sets(hasher, frame["text"], width)}
+            new = [key for key in found if key not in seen]
+            seen.update(new)
+            yield pd.DataFrame({"set_key": np.array(new, dtype=np.int64), "tokens": [found[key] for key in new]})
 
     return run
 
 
-def _places(ids: np.ndarray, bits: int) -> np.ndarray:
-    return (mixed(ids.astype(np.int64).view(np.uint64)) % np.uint64(bits)).astype(np.int64)
-
-
-def _in_filter(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    place = _places(ids, len(wanted) * 8)
-    return (wanted[place >> 3] >> (place & 7)) & 1 == 1
+def _overlap_at_most(x: bytes, y: bytes, nx: int, ny: int) -> int:
+    """No more shingles than this are shared, as every bit that only one outline has stands for one that is not."""
+    a, b = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    a = np.bitwise_or.reduce(a.reshape(-1, min(len(a), len(b))))
+    b = np.bitwise_or.reduce(b.reshape(-1, len(a)))
+    return min(nx - int(np.bitwise_count(a & ~b).sum()), ny - int(np.bitwise_count(b & ~a).sum()))
 
 
-def _filter_parts(bits: int):
-    """Bytes of a one-hash filter over the ids of a task, as (place, value) rows."""
+def _possible(percent: int):
+    """Keep the pairs that can be linked by their outlines."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            place = np.unique(_places(frame["doc_id"].to_numpy(), bits))
-            byte, at = np.unique(place >> 3, return_index=True)
-            yield pd.DataFrame({"byte": byte, "bits": np.bitwise_or.reduceat(1 << (place & 7), at)} if len(place) else {"byte": [], "bits": []})
+            columns = (frame[c] for c in ("xa", "xb", "na", "nb"))
+            keep = np.array([100 * (m := _overlap_at_most(x, y, nx, ny)) >= percent * (nx + ny - m) for x, y, nx, ny in zip(*columns)], dtype=bool)
+            yield frame.loc[keep, ["a", "b"]]
 
     return run
 
 
-def _id_filter(ids: DataFrame) -> np.ndarray:
-    """A filter of ``FILTER_BITS`` at most that every one of ``ids`` passes; others seldom do."""
-    bits = min(FILTER_BITS, max(1 << 16, 1 << int(ids.count() * 16).bit_length()))
-    wanted = np.zeros(bits // 8, dtype=np.uint8)
-    parts = ids.mapInPandas(_filter_parts(bits), "byte long, bits long").groupBy("byte").agg(F.bit_or("bits").alias("bits"))
-    for frame in [parts.toPandas()]:
-        wanted[frame["byte"].to_numpy(dtype=np.int64)] = frame["bits"].to_numpy(dtype=np.uint8)
-    return wanted
-
-
 def _linked(percent: int):
     """Keep the pairs whose sets overlap enough."""
 
@@ -216,9 +228,69 @@ def _linked(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    left = pairs.join(sets.toDF("a", "ta"), "a")
-    return left.join(sets.toDF("b", "tb"), "b").select("a", "b", "ta", "tb").mapInPandas(_linked(percent), "a long, b long")
+def _compared(percent: int, places: int = 4096):
+    """Links between different components among the sets of a crowd, or between two blocks of it: at most one a set."""
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("set_key", ignore_index=True)
+        sets = [np.frombuffer(t, np.uint64) for t in frame["tokens"]]
+        size, comp = np.array([len(t) for t in sets]), frame["comp"].to_numpy().copy()
+        bits = np.zeros((len(sets), places), dtype=np.float32)
+        for row, tokens in zip(bits, sets):
+            row[(tokens % np.uint64(places)).astype(np.int64)] = 1
+        filled = bits.sum(1)
+        left = np.flatnonzero(frame["block"] == frame["low"].iloc[0])
+        right = np.flatnonzero(frame["block"] == frame["high"].iloc[0])
+        found = []
+        for at in range(0, len(left), 128):
+            rows = left[at : at + 128]
+            both = bits[rows] @ bits[right].T
+            most = np.minimum(size[rows, None] - filled[rows, None] + both, size[right] - filled[right] + both)
+            apart = comp[rows, None] != comp[right]
+            for i, j in zip(*np.nonzero(apart & (100 * most >= percent * (size[rows, None] + size[right] - most)))):
+                a, b = rows[i], right[j]
+                if comp[a] != comp[b]:
+                    shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                    if 100 * shared >= percent * (size[a] + size[b] - shared):
+                        found.append((frame["set_key"][a], frame["set_key"][b]))
+                        comp[comp == comp[b]] = comp[a]
+        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+
+    return run
+
+
+class _Verifier:
+    """Checks candidate pairs of shingle sets: by outlines first, then by the whole sets of those that remain."""
+
+    def __init__(self, texts: DataFrame, profile: DataFrame, nodes: DataFrame, width: int, percent: int) -> None:
+        self.texts, self.profile, self.nodes, self.width, self.percent = texts, profile, nodes, width, percent
+
+    def _documents(self, pairs: DataFrame) -> DataFrame:
+        """The first document of every set in ``pairs``."""
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        return self.nodes.join(keys, "set_key").select(F.col("first_id").alias("doc_id"))
+
+    def _sets(self, pairs: DataFrame) -> DataFrame:
+        wanted = stored(self._documents(pairs), "members")
+        sets = self.texts.join(wanted, "doc_id", "left_semi").mapInPandas(_sets(self.width), "set_key long, tokens binary")
+        return stored(sets.dropDuplicates(["set_key"]), "sets")
+
+    def crowd_links(self, crowds: DataFrame) -> DataFrame:
+        """Links that join the components of each crowd of ``crowds(leader, set_key, comp, blocks)``; no pair is stored."""
+        members = crowds.join(self._sets(crowds.select(F.col("set_key").alias("a"), F.col("leader").alias("b"))), "set_key")
+        dealt = members.withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
+        met = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        met = met.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")}).drop("blocks", "with")
+        return stored(met.groupBy("leader", "low", "high").applyInPandas(_compared(self.percent), "a long, b long"), "links")
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "pairs")
+        outlines = self.profile.join(self._documents(pairs), "doc_id").select("set_key", "bits", "n").dropDuplicates(["set_key"])
+        near = pairs.join(outlines.toDF("a", "xa", "na"), "a").join(outlines.toDF("b", "xb", "nb"), "b")
+        near = stored(near.mapInPandas(_possible(self.percent), "a long, b long"), "pairs")
+        sets = self._sets(near)
+        both = near.join(sets.toDF("a", "ta"), "a").join(sets.toDF("b", "tb"), "b")
+        return stored(both.mapInPandas(_linked(self.percent), "a long, b long"), "links")
 
 
 def _with_component(rows: DataFrame, comps: DataFrame) -> DataFrame:
@@ -235,42 +307,50 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, hot_rows: in
     with nothing; a text of fewer than ``width`` words has its whole sequence as its only shingle; a null ``doc_id``
     keeps a null component.  An empty table gives an empty result.
 
-    Equal sets are one node throughout.  Within a posting list every set is first compared with one leader only, which
-    joins large groups of near copies in linear work; sets that then still lie in different components are compared
-    with every set of the other components on the list, so no link between components is missed.
+    Equal sets are one node throughout.  Within a posting list every set is first compared with one leader only, the set
+    with the most shingles in common with others, which joins large groups of near copies in linear work.  Crowds of sets under one leader that then still lie in different
+    components are compared block by block inside tasks, and all other sets that share a list, but no component, pair by
+    pair; so no link between components is missed.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    profiles = stored(texts.mapInPandas(_profiles(width), "doc_id long, set_key long, slot int, n long"), "profiles")
-    profile = profiles.where("slot < 0").select("doc_id", F.col("n").alias("n_shingles"), "set_key")
-    full = profile.where("n_shingles > 0 and doc_id is not null")
-    nodes = full.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-
-    often = often_shared(profiles.where("slot >= 0"))
+    profiles = stored(texts.mapInPandas(_profiles(width), "doc_id long, set_key long, slot int, n long, bits binary"), "profiles")
+    profile = profiles.where("slot < 0").drop("slot")
+    nodes = stored(profile.where("n > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id")), "nodes")
     known = texts.where("doc_id is not null")
-    entries = known.mapInPandas(_index_entries(width, often, percent, hot_rows), "sig long, part int, set_key long")
-    dealt = entries.repartition("sig", "part").sortWithinPartitions("sig", "set_key")
-    shared = stored(dealt.mapInPandas(_shared_entries, "sig long, set_key long"), "entries")
-
-    members = shared.select("set_key").distinct()
-    ids = stored(nodes.join(members, "set_key").select(F.col("first_id").alias("doc_id")), "members")
-    sets = stored(known.mapInPandas(_sets_of(width, _id_filter(ids)), "set_key long, tokens binary").dropDuplicates(["set_key"]), "sets")
+    check = _Verifier(known, profile, nodes, width, percent)
 
-    leaders = shared.groupBy("sig").agg(F.min("set_key").alias("a"), F.max("set_key").alias("top")).where("a < top").drop("top")
-    stars = shared.join(leaders, "sig").where("a < set_key").groupBy("set_key").agg(F.min("a").alias("a"), F.max("a").alias("z"))
-    first = stars.select("a", F.col("set_key").alias("b")).union(stars.where("z > a").select("z", "set_key"))
-    links = stored(_verified(first, sets, percent), "links")
-    comps = stored(connected_components(links), "components")
+    often = often_shared(profiles.where("slot >= 0").select("slot", "bits"))
+    entries = known.mapInPandas(_index_entries(width, often, percent, hot_rows), "sig long, part int, set_key long, n long")
+    dealt = entries.repartition("sig", "part").sortWithinPartitions("sig", "set_key")
+    shared = stored(dealt.mapInPandas(_shared_entries, "sig long, set_key long, n long"), "entries")
+
+    typical = shared.groupBy("set_key").agg(F.count(F.lit(1)).alias("common"))
+    banded = shared.join(typical, "set_key").withColumn("band", F.floor(F.log("n") / log(100 / percent)))
+    leaders = banded.groupBy("sig", "band").agg(F.max(F.struct("common", "set_key")).alias("top"))
+    led = banded.join(leaders, ["sig", "band"]).groupBy("set_key").agg(F.max("top")["set_key"].alias("leader"))
+    led = stored(led, "leaders")
+    links = check.links(led.where("leader <> set_key").toDF("a", "b"))
+    comps = connected_components(links)
+
+    crowds = _with_component(led, comps)
+    mixed_up = crowds.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.min("comp").alias("low"), F.max("comp").alias("high"))
+    mixed_up = mixed_up.where((F.col("n") > CROWD) & (F.col("low") < F.col("high"))).select("leader", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    crowds = stored(crowds.join(mixed_up, "leader"), "crowds")
+    links = links.union(check.crowd_links(crowds))
+    comps = connected_components(links)
 
     placed = _with_component(shared, comps)
     split = placed.groupBy("sig").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high").select("sig")
-    rest = stored(placed.join(split, "sig").distinct(), "undecided")
-    left, right = rest.toDF("sig", "a", "ca"), rest.toDF("sig", "b", "cb")
-    across = left.join(right, "sig").where("ca < cb").select("a", "b").distinct()
-    more = _verified(across, sets, percent)
-    comps = connected_components(links.union(more))
+    rest = placed.join(split, "sig").join(crowds.select("set_key", "leader"), "set_key", "left")
+    rest = stored(rest.select("sig", "set_key", "comp", "n", "leader").distinct(), "undecided")
+    left, right = rest.toDF("sig", "a", "ca", "na", "la"), rest.toDF("sig", "b", "cb", "nb", "lb")
+    alike = (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent)
+    open_ = (F.col("ca") < F.col("cb")) & alike & ~F.coalesce(F.col("la") == F.col("lb"), F.lit(False))
+    across = left.join(right, "sig").where(open_).select("a", "b").distinct()
+    comps = connected_components(links.union(check.links(across)))
 
     groups = _with_component(nodes, comps)
     lowest = groups.groupBy("comp").agg(F.min("first_id").alias("component_id"))
     named = stored(groups.join(lowest, "comp").select("set_key", "component_id"), "groups")
     found = profile.join(named, "set_key", "left")
-    return found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return found.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
