@@ -24,9 +24,9 @@ from pyspark.sql import types as T
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # An ISO calendar date.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TRUE_WORDS = ("t", "true")
 FALSE_WORDS = ("f", "false")
 

@@ -44,7 +44,7 @@ def open_table(spark: SparkSession, name: str | None, root: str | None = None) -
     """
     if name is None:
         raise ValueError("a table name must not be null")
-    if not name or "/" in name:
+    if not name or any(c in name for c in "/*?[]{}\\"):  # separators and wildcards name no single table
         return None
     if root is None:
         return spark.table(name) if spark.catalog.tableExists(name) else None
@@ -96,7 +96,7 @@ def budget_stays(listings: DataFrame, pairs=BUDGET_PAIRS) -> DataFrame:
 def zipcode_value(zipcode) -> F.Column:
     """The zipcode as a number when, trimmed, it is an optional sign and digits only."""
     z = F.trim(zipcode)
-    return F.when(z.rlike(r"^[+-]?[0-9]+$"), z.try_cast(T.DecimalType(38, 0)))
+    return F.when(z.rlike(r"^[+-]?[0-9]+\z"), z.try_cast(T.DecimalType(38, 0)))
 
 
 def count_by_zip_range(listings: DataFrame, start: int = 97201, end: int = 97210, min_bedrooms: int = 2) -> DataFrame:

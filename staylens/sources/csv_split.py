@@ -23,6 +23,7 @@ UTF8_BOM = b"\xef\xbb\xbf"
 
 
 def _records(content) -> Iterator[list[str]]:
+    csv.field_size_limit(sys.maxsize)
     text = bytes(content).decode("utf-8-sig", errors="replace")
     return (r for r in csv.reader(io.StringIO(text, newline="")) if r)
 

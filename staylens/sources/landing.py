@@ -143,8 +143,8 @@ def importable(files: DataFrame, entity: str, kind: str | None = None) -> DataFr
 
 
 def file_text(content: Column) -> Column:
-    """File bytes as UTF-8 text without a leading byte-order mark."""
-    return F.regexp_replace(F.decode(content, "UTF-8"), r"^\uFEFF", "")
+    """File bytes as UTF-8 text without a leading byte-order mark; undecodable bytes become U+FFFD."""
+    return F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"^\uFEFF", "")
 
 
 # --- CSV ------------------------------------------------------------------
@@ -168,10 +168,12 @@ def csv_file_headers(files: DataFrame) -> DataFrame:
         F.max_by("header", "record_no").alias("columns"),
         F.count_if(F.col("record_no") > 0).alias("n_records"),
     )
-    # Windows over one row per file: the smallest path of each column list, then its rank.
-    first = per_file.withColumn("_first", F.min("path").over(Window.partitionBy("columns")))
-    group = F.dense_rank().over(Window.orderBy("_first")).cast("long")
-    return first.select("path", "has_bom", "columns", "n_records", group.alias("header_group"))
+    # Only the distinct column lists are numbered, by their smallest path.
+    lists = per_file.groupBy("columns").agg(F.min("path").alias("_first"))
+    group = F.row_number().over(Window.orderBy("_first")).cast("long")
+    numbered = lists.select(F.col("columns").alias("_columns"), group.alias("header_group"))
+    found = per_file.join(numbered, F.col("columns").eqNullSafe(F.col("_columns")))
+    return found.select("path", "has_bom", "columns", "n_records", "header_group")
 
 
 # --- JSON -----------------------------------------------------------------
@@ -188,11 +190,14 @@ def json_records(files: DataFrame) -> DataFrame:
     objects = F.when(F.col("_text").rlike(r"^\s*\{"), F.from_json("_text", _COLUMNS))
     as_array = text.select("source_path", F.posexplode(arrays).alias("_pos", "fields")).where(F.col("fields").isNotNull())
     as_array = as_array.select("source_path", (F.col("_pos") + 1).cast("long").alias("record_no"), "fields")
-    columns = text.select("source_path", F.explode(objects).alias("_column", "_values"))
-    cells = columns.select("source_path", "_column", F.explode("_values").alias("_index", "_value"))
-    by_index = cells.groupBy("source_path", "_index").agg(
-        F.map_from_entries(F.collect_list(F.struct("_column", "_value"))).alias("fields")
-    )
+    columns = text.select("source_path", F.posexplode(F.map_entries(objects)).alias("_pos", "_entry"))
+    cells = columns.select("source_path", "_pos", F.col("_entry.key").alias("_column"), F.explode("_entry.value").alias("_index", "_value"))
+    entries = F.array_sort(F.collect_list(F.struct("_column", "_pos", "_value")))
+    by_index = cells.groupBy("source_path", "_index").agg(entries.alias("_entries"))
+    # A repeated key keeps its last value.
+    last = F.filter("_entries", lambda e, i: F.coalesce(F.get("_entries", i + 1)["_column"] != e["_column"], F.lit(True)))
+    fields = F.map_from_entries(F.transform(last, lambda e: F.struct(e["_column"], e["_value"])))
+    by_index = by_index.select("source_path", "_index", fields.alias("fields"))
     index_order = Window.partitionBy("source_path").orderBy(F.col("_index").try_cast("long"), "_index")
     as_columns = by_index.select("source_path", F.row_number().over(index_order).cast("long").alias("record_no"), "fields")
     return union_by_name([as_array, as_columns])
@@ -204,7 +209,7 @@ def json_cell(name: str) -> Column:
 
 def json_document_shape(text: Column) -> tuple[Column, Column, Column]:
     """(kind, n_fields, n_elements) of one JSON text: 'object', 'array' or 'invalid'."""
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
     parses = F.try_parse_json(text).isNotNull()
     keys = F.json_object_keys(text)
     length = F.json_array_length(text)
@@ -242,12 +247,32 @@ def load_json_records(files: DataFrame) -> DataFrame:
 # --- typed import -----------------------------------------------------------
 
 
-def raw_cells(files: DataFrame, entity: str, columns: Sequence[str]) -> DataFrame:
-    """``source_path, record_no`` and the raw text of ``columns`` for every record an import reads."""
+def distinct_names(names: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
+    """A column name for each of ``names`` that differs from all others and ``taken`` in more than case.
+
+    Names in ``taken`` stay; of other clashing names, the later ones get a number.
+    """
+    used, out = {t.lower() for t in taken}, {}
+    for name in names:
+        column, n = name, 1
+        while name not in taken and column.lower() in used:
+            n += 1
+            column = f"{name}_{n}"
+        used.add(column.lower())
+        out[column] = name
+    return out
+
+
+def raw_cells(files: DataFrame, entity: str, columns: Sequence[str] | dict[str, str]) -> DataFrame:
+    """``source_path, record_no`` and the raw text of ``columns`` for every record an import reads.
+
+    A mapping names the columns of the result and the file columns they hold.
+    """
+    named = columns if isinstance(columns, dict) else {c: c for c in columns}
     csv_part = csv_records(importable(files, entity, "csv")).where(F.col("record_no") > 0)
-    csv_part = csv_part.select("source_path", "record_no", *[csv_cell(c).alias(c) for c in columns])
+    csv_part = csv_part.select("source_path", "record_no", *[csv_cell(c).alias(name) for name, c in named.items()])
     json_part = json_records(importable(files, entity, "json").select("path", "content"))
-    json_part = json_part.select("source_path", "record_no", *[json_cell(c).alias(c) for c in columns])
+    json_part = json_part.select("source_path", "record_no", *[json_cell(c).alias(name) for name, c in named.items()])
     return union_by_name([csv_part, json_part])
 
 
@@ -369,9 +394,10 @@ def import_file_report(files: DataFrame) -> DataFrame:
     rows = F.when(imported, F.coalesce(F.col("_n"), F.lit(0))).cast("long")
     out = out.select("path", "folder", "extension", "kind", "direct", rows.alias("rows"))
     status = F.when(~imported, "skipped").when(F.col("rows") > 0, "imported").otherwise("failed")
-    # One row per file, so a folder's window holds its file list, not its records.
-    folder_total = F.sum(F.coalesce("rows", F.lit(0))).over(Window.partitionBy("folder")).cast("long")
-    folder_rows = F.when(F.col("direct"), folder_total)
+    totals = out.groupBy("folder").agg(F.sum(F.coalesce("rows", F.lit(0))).cast("long").alias("_total"))
+    totals = totals.withColumnRenamed("folder", "_folder")
+    out = out.join(totals, F.col("folder").eqNullSafe(F.col("_folder")))
+    folder_rows = F.when(F.col("direct"), F.col("_total"))
     return out.select("path", "extension", "kind", "direct", "rows", status.alias("status"), folder_rows.alias("folder_rows"))
 
 
@@ -460,10 +486,10 @@ def import_folder(spark: SparkSession, files: DataFrame, entity: str, table: str
     """
     from staylens.sources.sinks import append_table
 
-    extras = file_columns(files, entity)
-    wanted = [c for c, _ in DECLARED[entity]] + TABLE_SCHEMAS[entity].fieldNames() + extras
-    raw = raw_cells(files, entity, list(dict.fromkeys(wanted))).checkpoint()
+    declared = list(dict.fromkeys([c for c, _ in DECLARED[entity]] + TABLE_SCHEMAS[entity].fieldNames()))
+    extras = distinct_names(file_columns(files, entity), [*declared, "source_path", "record_no"])
+    raw = raw_cells(files, entity, {c: c for c in declared} | extras).checkpoint()
     check_folders(files, raw, entity)
     undeclared = [c for c in extras if c not in TABLE_SCHEMAS[entity].fieldNames()]
-    append_table(spark, table_rows(raw, entity, extras, infer_column_types(raw, undeclared)), table)
+    append_table(spark, table_rows(raw, entity, list(extras), infer_column_types(raw, undeclared)), table)
     return ImportResult(records=typed(raw, DECLARED[entity]), table=table)

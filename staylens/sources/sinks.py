@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -46,6 +46,11 @@ def append_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of the whole row, which deals rows with equal keys evenly."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def write_bucketed(
     spark: SparkSession,
     df: DataFrame,
@@ -58,18 +63,15 @@ def write_bucketed(
     """Write ``df`` bucketed and sorted by ``key`` as a catalog table stored at ``path``; return the table.
 
     Tables that should join without an exchange need the same bucket count.
-    Each bucket is written as up to ``files_per_bucket`` files: rows are
-    range-partitioned on (bucket, salt), where the salt is a hash of the whole
-    row, so every write task holds rows of one bucket only and a bucket that
-    holds a third of all rows is still written by several tasks.  The salt is
+    Rows are range-partitioned on the bucket and a hash of the whole row into
+    ``files_per_bucket`` times as many tasks as buckets, so a bucket that holds
+    a third of all rows is written by a third of the tasks.  The hash is
     deterministic, so a retried task writes the same rows.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = name or f"bucketed_{uuid.uuid4().hex}"
     bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_bucket))
-    slot = (bucket * files_per_bucket + salt).alias("_slot")
-    spread = df.repartitionByRange(buckets * files_per_bucket, slot).drop("_slot") if files_per_bucket > 1 else df.repartition(buckets, key)
+    spread = df.repartitionByRange(buckets * files_per_bucket, bucket, row_hash(df))
     (
         spread.write.mode("overwrite")
         .bucketBy(buckets, key)
@@ -81,19 +83,22 @@ def write_bucketed(
 
 
 def write_range_sorted(df: DataFrame, column: str, path: str, descending: bool = True, partitions: int | None = None) -> None:
-    """Range-partition and sort by ``column`` so each file holds one slice of its values."""
+    """Range-partition and sort by ``column`` so each file holds one slice of its values.
+
+    Rows with equal values are cut by a hash of the whole row, so a frequent value spreads over many files.
+    """
     order = F.col(column).desc_nulls_last() if descending else F.col(column).asc_nulls_first()
-    ranged = df.repartitionByRange(partitions, order) if partitions else df.repartitionByRange(order)
+    ranged = df.repartitionByRange(partitions, order, row_hash(df)) if partitions else df.repartitionByRange(order, row_hash(df))
     ranged.sortWithinPartitions(order).write.mode("overwrite").parquet(path)
 
 
 def write_partitioned(df: DataFrame, column: str, path: str) -> None:
     """One folder per value of ``column`` (null and every spelling distinct).
 
-    Each task sorts its rows by the column and writes its files one folder at
-    a time; no shuffle, so a hot value does not land in one task.
+    Rows are range-partitioned by the column and a hash of the whole row: a
+    frequent value spreads over many tasks, and a rare one gets few files.
     """
-    df.sortWithinPartitions(column).write.mode("overwrite").partitionBy(column).parquet(path)
+    df.repartitionByRange(column, row_hash(df)).sortWithinPartitions(column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -103,10 +108,5 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 def write_report_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ("platform", "query")) -> None:
     """Write ``line`` text, ordered by ``line_no``, into one folder per platform and query."""
-    ordered = lines.repartition(*partition_by).sortWithinPartitions(*partition_by, "line_no")
+    ordered = lines.repartitionByRange(*partition_by, "line_no").sortWithinPartitions(*partition_by, "line_no")
     ordered.select(*partition_by, "line").write.mode("overwrite").partitionBy(*partition_by).text(path)
-
-
-def write_results_csv(results: DataFrame, path: str) -> None:
-    """The timing table as one CSV with a header, replacing the previous run."""
-    results.coalesce(1).write.mode("overwrite").csv(path, header=True)

@@ -30,7 +30,7 @@ from staylens.sources import landing as L
 BATCH = "batch_id"
 
 
-def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """The table ``<root>/<name>.parquet`` (a file or a folder of files) read as a stream."""
     schema = read_table(spark, root, name).schema
     pattern = f"{root.rstrip('/')}/{{{name}.parquet}}"

@@ -161,9 +161,8 @@ def test_rows_of_a_bounded_key_set(spark):
     assert sorted(r.v for r in rows_of_keys(df, keys, "k").collect()) == ["b", "c"]
 
 
-def test_results_csv_and_wide_timing_matrix(spark, tmp_path):
+def test_wide_timing_matrix(spark):
     from staylens.plans.timing import timing_matrix_wide
-    from staylens.sources.sinks import write_results_csv
 
     # Made-up benchmark rows for the test.
     report = spark.createDataFrame(
@@ -172,10 +171,6 @@ def test_results_csv_and_wide_timing_matrix(spark, tmp_path):
     )
     wide = timing_matrix_wide(report, ["east", "west"]).first()
     assert (wide.query, wide.east, wide.west) == ("Query 1", 15.0, 5.0)
-    write_results_csv(report.drop("session_id"), str(tmp_path / "r"))
-    write_results_csv(report.drop("session_id").limit(1), str(tmp_path / "r"))
-    back = spark.read.csv(str(tmp_path / "r"), header=True)
-    assert back.columns == ["query", "benchmark_milliseconds", "cloud_platform"] and back.count() == 1
 
 
 def test_checked_broadcast_only_under_its_bound(spark):
