@@ -10,8 +10,10 @@ search.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -30,6 +32,28 @@ CACHED_WORDS = 400_000  # encoded words that a worker remembers
 _INNER_SPACE = re.compile(r"\s \s")
 
 
+#: How byte-level tokenizers cut text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_merger(tokenizer_json: str):
+    """A faster encoder for short pieces, or none if the tokenizer is not a byte-level one that merges in id order."""
+    import tiktoken
+
+    spec = json.loads(tokenizer_json)
+    vocab, merges = spec["model"].get("vocab", {}), spec["model"].get("merges", [])
+    pairs = ["".join(m.split(" ") if isinstance(m, str) else m) for m in merges]
+    made = [vocab.get(p, -1) for p in pairs]
+    cut = spec.get("pre_tokenizer") or {}
+    plain = cut.get("type") == "ByteLevel" and not cut.get("add_prefix_space") and cut.get("use_regex", True) and not spec.get("normalizer")
+    if not plain or made != sorted(made):
+        return None
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves; the rest follow 255
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+    ranks = {bytes(byte[c] for c in token): vocab[token] for token in [*byte, *pairs]}
+    return tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class Encoder(dict):
     """Encodes texts word by word, remembering words.
 
@@ -45,9 +69,11 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(special)) if special else None
+        self._merged = _byte_merger(tokenizer_json)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._whole(" " + word)
+        text = " " + word
+        ids = self[word] = array("I", self._merged(text)).tobytes() if self._merged else self._whole(text)
         return ids
 
     def _whole(self, text: str) -> bytes:
