@@ -6,7 +6,6 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylens.session import fresh_location
 
@@ -29,8 +28,3 @@ def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFra
 def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """The tokenizer file ``name`` in ``folder``, or in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-def column_or_null(df: DataFrame, name: str, kind: str):
-    """Column ``name`` as ``kind``, or nulls where ``df`` lacks it."""
-    return (F.col(f"`{name}`") if name in df.columns else F.lit(None)).cast(kind)
