@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from staylens.functions.cells import empty_to_null, typed_columns
 from staylens.sources import landing as L
 from staylens.sources.sinks import append_table
 from staylens.session import fresh_location, read_table
@@ -41,23 +39,9 @@ def load_json_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Load the numbered JSON record files and append them to new listings and reviews tables."""
     records = L.load_json_records(_files(spark, root)).checkpoint()
     for entity in L.ENTITIES:
-        schema = L.TABLE_SCHEMAS[entity]
-        mine = records.where(F.col("entity") == entity)
-        specs = [
-            (f.name, empty_to_null(F.col("fields").getItem(f.name)), f.dataType)
-            for f in schema.fields
-            if f.name != "source_file" and not isinstance(f.dataType, (T.ArrayType, T.MapType))
-        ]
-        typed_rows = typed_columns(mine, specs, keep=["path"])
-        cols = [
-            F.col("path").alias("source_file")
-            if f.name == "source_file"
-            else F.lit(None).cast(f.dataType).alias(f.name)
-            if isinstance(f.dataType, (T.ArrayType, T.MapType))
-            else F.col(f.name)
-            for f in schema.fields
-        ]
-        append_table(spark, typed_rows.select(*cols), fresh_location(spark, entity))
+        mine = records.where(F.col("entity") == entity).withColumnRenamed("path", "source_path")
+        raw = L.json_columns(mine, L.cell_columns(entity), L.OTHER_CELLS)
+        append_table(spark, L.table_rows(raw, entity), fresh_location(spark, entity))
     return records.drop("fields")
 
 

@@ -2,7 +2,7 @@
 
 These run inside Spark tasks (``mapInPandas``) and only cut text into
 records: RFC 4180 quoting, embedded line breaks, doubled quotes and a leading
-byte-order mark.  Typing and alignment happen afterwards in Spark.
+byte-order mark.  Typing happens afterwards in Spark.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 import csv
 import io
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -54,12 +55,29 @@ def _frame(path, bom, header, nos, cells) -> pd.DataFrame:
     return pd.DataFrame({"source_path": path, "has_bom": bom, "record_no": nos, "header": [header] * n, "cells": cells})
 
 
-def first_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in batches:
-        paths, headers = [], []
-        for path, content in zip(frame["path"], frame["content"]):
-            paths.append(path)
-            headers.append(next(_records(content), []))
-        yield pd.DataFrame({"source_path": paths, "header": headers})
+def aligned_csv(columns: Sequence[str], others: str | None = None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A splitter that returns the cells of ``columns``, found once per file in its header.
 
+    Cells that a file or record lacks are null, and of columns with one name the first counts.  With ``others``, a map
+    of that name holds every other cell that is not empty, under its exact header name.
+    """
 
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            for path, content in zip(frame["path"], frame["content"]):
+                records = _records(content)
+                places: dict[str, int] = {}
+                for place, name in enumerate(next(records, [])):
+                    places.setdefault(name, place)
+                wanted = [(name, places.pop(name, sys.maxsize)) for name in columns]
+                done = 0
+                while block := list(islice(records, BATCH_RECORDS)):
+                    out = {"source_path": [path] * len(block), "record_no": range(done + 1, done + len(block) + 1)}
+                    for name, at in wanted:
+                        out[name] = [r[at] if at < len(r) else None for r in block]
+                    if others:
+                        out[others] = [{name: r[at] for name, at in places.items() if at < len(r) and r[at]} for r in block]
+                    done += len(block)
+                    yield pd.DataFrame(out)
+
+    return split

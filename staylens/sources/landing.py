@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.functions.cells import double_of_text, empty_to_null, number_text, typed_cell, typed_columns, whole_of_text
+from staylens.functions.cells import empty_to_null, typed_cell, typed_columns
 from staylens.operators.rows import union_by_name
-from staylens.sources.csv_split import first_records, split_csv
+from staylens.sources.csv_split import aligned_csv, split_csv
 
 ENTITIES = ("listings", "reviews")
 SUPPORTED = {".csv": "csv", ".json": "json"}
@@ -155,11 +155,6 @@ def csv_records(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInPandas(split_csv, CSV_RECORD_SCHEMA)
 
 
-def csv_cell(name: str) -> Column:
-    """The raw cell of column ``name`` in a CSV record, null when the file lacks the column."""
-    return F.get(F.col("cells"), F.array_position(F.col("header"), F.lit(name)) - 1)
-
-
 def csv_file_headers(files: DataFrame) -> DataFrame:
     """Each CSV file's header, record count and a group number per distinct column list."""
     csvs = classify_files(files).where(F.col("extension") == ".csv")
@@ -247,33 +242,31 @@ def load_json_records(files: DataFrame) -> DataFrame:
 # --- typed import -----------------------------------------------------------
 
 
-def distinct_names(names: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
-    """A column name for each of ``names`` that differs from all others and ``taken`` in more than case.
+OTHER_CELLS = "other_cells"  # column of the stored tables for what their other columns do not hold
 
-    Names in ``taken`` stay; of other clashing names, the later ones get a number.
-    """
-    used, out = {t.lower() for t in taken}, {}
-    for name in names:
-        column, n = name, 1
-        while name not in taken and column.lower() in used:
-            n += 1
-            column = f"{name}_{n}"
-        used.add(column.lower())
-        out[column] = name
-    return out
-
-
-def raw_cells(files: DataFrame, entity: str, columns: Sequence[str] | dict[str, str]) -> DataFrame:
+
+def json_columns(records: DataFrame, columns: Sequence[str], others: str | None = None) -> DataFrame:
+    """``source_path, record_no`` and the raw text of ``columns``; ``others`` names a map of the remaining cells."""
+    cells = [json_cell(c).alias(c) for c in columns]
+    if others:
+        rest = F.map_filter("fields", lambda name, cell: ~name.isin(*columns) & (cell != ""))
+        cells.append(rest.alias(others))
+    return records.select("source_path", "record_no", *cells)
+
+
+def raw_cells(files: DataFrame, entity: str, columns: Sequence[str], others: str | None = None) -> DataFrame:
     """``source_path, record_no`` and the raw text of ``columns`` for every record an import reads.
 
-    A mapping names the columns of the result and the file columns they hold.
+    With ``others``, a map of that name holds all other cells that are not empty, by their exact column names.
     """
-    named = columns if isinstance(columns, dict) else {c: c for c in columns}
-    csv_part = csv_records(importable(files, entity, "csv")).where(F.col("record_no") > 0)
-    csv_part = csv_part.select("source_path", "record_no", *[csv_cell(c).alias(name) for name, c in named.items()])
+    fields = [T.StructField("source_path", T.StringType()), T.StructField("record_no", T.LongType())]
+    fields += [T.StructField(c, T.StringType()) for c in columns]
+    if others:
+        fields.append(T.StructField(others, T.MapType(T.StringType(), T.StringType())))
+    csv_files = importable(files, entity, "csv").select("path", "content")
+    csv_part = csv_files.mapInPandas(aligned_csv(columns, others), T.StructType(fields))
     json_part = json_records(importable(files, entity, "json").select("path", "content"))
-    json_part = json_part.select("source_path", "record_no", *[json_cell(c).alias(name) for name, c in named.items()])
-    return union_by_name([csv_part, json_part])
+    return union_by_name([csv_part, json_columns(json_part, columns, others)])
 
 
 def typed(raw: DataFrame, types: Sequence[tuple[str, T.DataType]]) -> DataFrame:
@@ -322,46 +315,9 @@ def cell_profile(cell: Column, prefix: str = "") -> list[Column]:
     ]
 
 
-def inferred_kind(n_cells, not_whole, not_number):
+def inferred_kind(n_cells: Column, not_whole: Column, not_number: Column) -> Column:
     """'bigint' when every counted cell is a whole number, 'double' when every one is a number, else 'string'."""
-    if isinstance(n_cells, Column):
-        return (
-            F.when(n_cells == 0, "string").when(not_whole == 0, "bigint").when(not_number == 0, "double").otherwise("string")
-        )
-    if n_cells == 0:
-        return "string"
-    return "bigint" if not_whole == 0 else "double" if not_number == 0 else "string"
-
-
-def infer_column_types(raw: DataFrame, columns: Sequence[str]) -> dict[str, T.DataType]:
-    """Types for undeclared columns from all their cells, in one aggregate pass (a one-row profile).
-
-    Each column's number text is cleaned once in a projection before the
-    aggregate, which keeps the generated code small for wide files.
-    """
-    if not columns:
-        return {}
-    prepared = raw.select(
-        *[F.col(f"`{c}`").alias(f"_c{i}") for i, c in enumerate(columns)],
-        *[number_text(F.col(f"`{c}`")).alias(f"_t{i}") for i, c in enumerate(columns)],
-    )
-    aggs = []
-    for i in range(len(columns)):
-        trimmed = F.trim(F.col(f"_c{i}"))
-        counted = (trimmed != "") & (F.lower(trimmed) != "nan")
-        whole = whole_of_text(F.col(f"_t{i}"), T.LongType()).isNotNull()
-        number = double_of_text(F.col(f"_t{i}")).isNotNull()
-        aggs += [
-            F.count_if(counted).alias(f"c{i}n_cells"),
-            F.count_if(counted & ~whole).alias(f"c{i}_not_whole"),
-            F.count_if(counted & ~number).alias(f"c{i}_not_number"),
-        ]
-    profile = prepared.agg(*aggs).first()
-    kinds = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
-    return {
-        c: kinds[inferred_kind(profile[f"c{i}n_cells"], profile[f"c{i}_not_whole"], profile[f"c{i}_not_number"])]
-        for i, c in enumerate(columns)
-    }
+    return F.when(n_cells == 0, "string").when(not_whole == 0, "bigint").when(not_number == 0, "double").otherwise("string")
 
 
 def infer_cell_types(files: DataFrame, entity: str = "listings") -> DataFrame:
@@ -419,54 +375,32 @@ def import_folder_totals(files: DataFrame) -> DataFrame:
 
 # --- writing -------------------------------------------------------------------
 
-HEADER_SCHEMA = T.StructType([T.StructField("source_path", T.StringType()), T.StructField("header", T.ArrayType(T.StringType()))])
+def cell_columns(entity: str) -> list[str]:
+    """The stored table's columns that hold one cell each."""
+    return [f.name for f in TABLE_SCHEMAS[entity].fields if f.name != "source_file" and not isinstance(f.dataType, T.ArrayType)]
 
 
-def file_columns(files: DataFrame, entity: str) -> list[str]:
-    """Distinct column names across an import's files (CSV headers and JSON keys); a small driver-side list."""
-    csv_names = importable(files, entity, "csv").select("path", "content").mapInPandas(first_records, HEADER_SCHEMA)
-    csv_names = csv_names.select(F.explode("header").alias("c"))
-    json_names = json_records(importable(files, entity, "json").select("path", "content"))
-    json_names = json_names.select(F.explode(F.map_keys("fields")).alias("c"))
-    return sorted(r.c for r in csv_names.unionByName(json_names).distinct().collect())
-
-
-def table_rows(raw: DataFrame, entity: str, extra_columns: Sequence[str] = (), extra_types: dict | None = None) -> DataFrame:
+def table_rows(raw: DataFrame, entity: str) -> DataFrame:
     """Raw records shaped like the stored table: its columns typed, ``source_file`` the file path.
 
-    Other file columns follow, typed by ``extra_types`` (text when not given).
+    ``other_cells`` keeps the text of all other file columns, so the table's columns do not depend on the files.
     """
-    schema = TABLE_SCHEMAS[entity]
-    extra_types = extra_types or {}
-    extras = [c for c in extra_columns if c not in schema.fieldNames() and c in raw.columns]
-    specs = [
-        (f.name, empty_to_null(F.col(f"`{f.name}`")), f.dataType)
-        for f in schema.fields
-        if f.name != "source_file" and not isinstance(f.dataType, (T.ArrayType, T.MapType)) and f.name in raw.columns
-    ]
-    specs += [(c, empty_to_null(F.col(f"`{c}`")), extra_types.get(c, T.StringType())) for c in extras]
-    typed_rows = typed_columns(raw, specs, keep=["source_path"])
-    cols = []
-    for f in schema.fields:
-        if f.name == "source_file":
-            cols.append(F.col("source_path").alias("source_file"))
-        elif any(name == f.name for name, _, _ in specs):
-            cols.append(F.col(f"`{f.name}`"))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return typed_rows.select(*cols, *[F.col(f"`{c}`") for c in extras])
+    schema, single = TABLE_SCHEMAS[entity], cell_columns(entity)
+    specs = [(c, empty_to_null(F.col(c)), schema[c].dataType) for c in single]
+    rows = typed_columns(raw, specs, keep=["source_path", OTHER_CELLS]).withColumnRenamed("source_path", "source_file")
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in rows.columns}
+    return rows.withColumns(absent).select(*schema.fieldNames(), OTHER_CELLS)
 
 
 def check_folders(files: DataFrame, raw: DataFrame, entity: str) -> None:
-    """Fail when no ``entity`` folder exists or one of them imports no rows."""
+    """Fail when no ``entity`` folder exists or one of them imports no rows; the message names up to 20 of these."""
     folders = classify_files(files).where(F.col("entity") == entity).select("folder").distinct()
-    counts = raw.groupBy(F.regexp_extract("source_path", r"^(.*)/[^/]*$", 1).alias("folder")).agg(F.count(F.lit(1)).alias("n"))
-    totals = folders.join(counts, "folder", "left").collect()
-    if not totals:
+    if folders.isEmpty():
         raise FileNotFoundError(f"no {entity} folder to import")
-    empty = sorted(r.folder for r in totals if not r.n)
+    filled = raw.select(F.regexp_extract("source_path", r"^(.*)/[^/]*$", 1).alias("folder")).distinct()
+    empty = folders.join(filled, "folder", "left_anti").orderBy("folder").limit(20).collect()
     if empty:
-        raise ValueError(f"{entity} folders imported no rows: {empty}")
+        raise ValueError(f"{entity} folders imported no rows: {[r.folder for r in empty]}")
 
 
 @dataclass
@@ -486,10 +420,7 @@ def import_folder(spark: SparkSession, files: DataFrame, entity: str, table: str
     """
     from staylens.sources.sinks import append_table
 
-    declared = list(dict.fromkeys([c for c, _ in DECLARED[entity]] + TABLE_SCHEMAS[entity].fieldNames()))
-    extras = distinct_names(file_columns(files, entity), [*declared, "source_path", "record_no"])
-    raw = raw_cells(files, entity, {c: c for c in declared} | extras).checkpoint()
+    raw = raw_cells(files, entity, cell_columns(entity), OTHER_CELLS).checkpoint()
     check_folders(files, raw, entity)
-    undeclared = [c for c in extras if c not in TABLE_SCHEMAS[entity].fieldNames()]
-    append_table(spark, table_rows(raw, entity, list(extras), infer_column_types(raw, undeclared)), table)
+    append_table(spark, table_rows(raw, entity), table)
     return ImportResult(records=typed(raw, DECLARED[entity]), table=table)

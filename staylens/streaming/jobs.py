@@ -189,11 +189,9 @@ def import_listing_files(spark: SparkSession, files: DataFrame, location: str) -
     records_path, table_path, counts_path = f"{location}/records", f"{location}/listings", f"{location}/file_counts"
 
     def import_batch(batch: DataFrame, batch_id: int) -> None:
-        extras = L.file_columns(batch, "listings")
-        wanted = [c for c, _ in L.DECLARED["listings"]] + L.LISTINGS_TABLE_SCHEMA.fieldNames() + extras
-        raw = L.raw_cells(batch, "listings", list(dict.fromkeys(wanted))).checkpoint()
+        raw = L.raw_cells(batch, "listings", L.cell_columns("listings"), L.OTHER_CELLS).checkpoint()
         L.typed(raw, L.DECLARED["listings"]).write.mode("overwrite").parquet(f"{records_path}/{BATCH}={batch_id}")
-        L.table_rows(raw, "listings", extras).write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch_id}")
+        L.table_rows(raw, "listings").write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch_id}")
         counts = raw.groupBy("source_path").agg(F.count(F.lit(1)).alias("rows"))
         counts.write.mode("overwrite").parquet(f"{counts_path}/{BATCH}={batch_id}")
 

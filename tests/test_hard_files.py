@@ -20,7 +20,18 @@ def test_a_very_long_cell_and_headers_that_differ_in_case(spark, tmp_path):
     L.import_folder(spark, files, "listings", str(tmp_path / "t"))
     row = spark.read.parquet(str(tmp_path / "t")).first().asDict()
     assert len(row["name"]) == 200_000 and row["price"] == 5.0
-    assert sorted(v for k, v in row.items() if k.lower().startswith(("price_", "beds2"))) == [6, 7, 8]
+    assert row["other_cells"] == {"Price": "6", "beds2": "7", "Beds2": "8"}
+
+
+def test_cells_without_a_column_of_their_own_are_kept(spark, tmp_path):
+    csv = b"pool,id,pool,amenities,source_file\nyes,1,no,\"{TV,Wifi}\",x\n,2\n"
+    files = landed(spark, ("a.csv", csv), ("b.json", b'[{"id": 3, "Pool": "big", "spa": null, "bar": ""}]'))
+    L.import_folder(spark, files, "listings", str(tmp_path / "t"))
+    rows = {r.id: r for r in spark.read.parquet(str(tmp_path / "t")).collect()}
+    assert {i: r.other_cells for i, r in rows.items()} == {
+        1: {"pool": "yes", "amenities": "{TV,Wifi}", "source_file": "x"}, 2: {}, 3: {"Pool": "big"}
+    }
+    assert rows[1].source_file.endswith("a.csv") and rows[1].amenities is None
 
 
 def test_json_with_bad_bytes_and_repeated_keys(spark):
