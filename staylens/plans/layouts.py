@@ -34,7 +34,7 @@ def latest_review_per_listing_indexed_job(spark: SparkSession, root: str) -> Dat
 
 def frequent_traveller_indexed_job(spark: SparkSession, root: str) -> DataFrame:
     lb, rb = laid_out_by_join_key(spark, read_table(spark, root, "listings"), read_table(spark, root, "reviews"))
-    return R.frequent_traveller(lb, rb)
+    return R.frequent_traveller(lb, rb, bucketed=True)
 
 
 def range_sort_listings_by_reviews_job(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +48,7 @@ def partition_listings_by_city_job(spark: SparkSession, root: str) -> DataFrame:
     listings = read_table(spark, root, "listings")
     path = fresh_location(spark, "listings_by_city")
     write_partitioned(listings, "city", path)
-    return read_partitioned(spark, path, listings.schema)
+    return read_partitioned(spark, path, listings.schema, "city")
 
 
 def latest_listing_snapshot_job(spark: SparkSession, root: str) -> DataFrame:

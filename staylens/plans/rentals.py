@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -22,7 +22,7 @@ from staylens.operators.aggregates import latest_per_group, share_percent
 from staylens.operators.joins import BROADCAST_ROWS, broadcast_if_bounded, lookup_join, lookup_nested, pick, unwind
 from staylens.operators.ranking import asc, desc, most_frequent_key, ordinal, top_k, top_k_per_group
 from staylens.operators.rows import union_by_name, update_where
-from staylens.session import read_table
+from staylens.session import read_table, shared_dir
 
 # (nightly price limit, average minimum nights) pairs of the budget-stay report.
 BUDGET_PAIRS = ((20.0, 1.0), (100.0, 7.0), (700.0, 31.0))
@@ -331,8 +331,12 @@ def _stay_order():
     return [asc("date"), asc("listing_id"), asc("review_id"), asc("reviewer_name"), asc("location")]
 
 
-def frequent_traveller(listings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The reviewer with the most reviews (lowest id on ties) and every stay of theirs, oldest first."""
+def frequent_traveller(listings: DataFrame, reviews: DataFrame, bucketed: bool = False) -> DataFrame:
+    """The reviewer with the most reviews (lowest id on ties) and every stay of theirs, oldest first.
+
+    Over tables bucketed alike by the join key, pass ``bucketed=True``: the
+    join then merges both sides where they lie.
+    """
     best = most_frequent_key(reviews, "reviewer_id").collect()
     # The winner is one row.  Its id becomes a literal filter, which reaches the Parquet scan, and its
     # review count bounds the rows to join: broadcast them when few, so listings stream unshuffled.
@@ -342,17 +346,38 @@ def frequent_traveller(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     else:
         n = 0
         theirs = reviews.where(F.lit(False))
+    if not bucketed:  # the headline and the stays read one copy of the winner's rows
+        shared_dir(reviews.sparkSession)
+        theirs = theirs.select("reviewer_id", "listing_id", "id", "reviewer_name", "date").checkpoint()
     headline = theirs.groupBy("reviewer_id").agg(F.min("reviewer_name").alias("headline_name"))
     theirs = theirs.join(F.broadcast(headline), "reviewer_id")  # the headline has one row
-    stays = _stays(listings, theirs, broadcast_reviews=n <= BROADCAST_ROWS)
+    if bucketed:
+        stays = _stays(listings, theirs.hint("merge"))
+    else:
+        stays = _stays(listings, theirs, broadcast_reviews=n <= BROADCAST_ROWS)
     out = ordinal(stays, _stay_order(), name="seq")
     return out.select("seq", "reviewer_id", "headline_name", "reviewer_name", "date", "location")
 
 
 def reviewer_histories(listings: DataFrame, reviews: DataFrame) -> DataFrame:
-    stays = _stays(listings, reviews.where(F.col("reviewer_id").isNotNull()))
-    out = ordinal(stays, _stay_order(), by=["reviewer_id"], name="seq")
-    return out.select("reviewer_id", "seq", "listing_id", "review_id", "reviewer_name", "date", "location")
+    """Every reviewer's stays, numbered oldest first.
+
+    Stays are numbered within each month, after the reviewer's stays of
+    earlier months: even the busiest reviewer is spread over many tasks.
+    """
+    month = F.trunc("date", "month").alias("_month")
+    stays = _stays(listings, reviews.where(F.col("reviewer_id").isNotNull())).select("*", month)
+    counts = stays.groupBy("reviewer_id", "_month").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("reviewer_id").orderBy(asc("_month")).rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(
+        F.col("reviewer_id").alias("_reviewer"), F.col("_month").alias("_upto"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    within = F.row_number().over(Window.partitionBy("reviewer_id", "_month").orderBy(*_stay_order()))
+    out = stays.withColumn("_within", within).join(
+        before, (F.col("reviewer_id") == F.col("_reviewer")) & F.col("_month").eqNullSafe(F.col("_upto"))
+    )
+    seq = (F.col("_before") + F.col("_within")).alias("seq")
+    return out.select("reviewer_id", seq, "listing_id", "review_id", "reviewer_name", "date", "location")
 
 
 def frequent_traveller_report(traveller: DataFrame) -> DataFrame:

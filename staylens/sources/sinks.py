@@ -93,17 +93,26 @@ def write_range_sorted(df: DataFrame, column: str, path: str, descending: bool =
 
 
 def write_partitioned(df: DataFrame, column: str, path: str) -> None:
-    """One folder per value of ``column`` (null and every spelling distinct).
+    """One folder per value of ``column``.
 
     Rows are range-partitioned by the column and a hash of the whole row: a
     frequent value spreads over many tasks, and a rare one gets few files.
+    Null and empty text share a folder; ``<column>_is_empty`` tells them apart.
     """
-    df.repartitionByRange(column, row_hash(df)).sortWithinPartitions(column).write.mode("overwrite").partitionBy(column).parquet(path)
-
-
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a partitioned table back with its declared types (no partition value inference)."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    spread = df.repartitionByRange(column, row_hash(df)).sortWithinPartitions(column)
+    marked = spread.withColumn(f"{column}_is_empty", F.col(column).cast("string").eqNullSafe(F.lit("")))
+    marked.write.mode("overwrite").partitionBy(column).parquet(path)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, column: str) -> DataFrame:
+    """Read a table partitioned by ``column`` back with its declared types (no partition value inference)."""
+    flag = T.StructField(f"{column}_is_empty", T.BooleanType())
+    stored = spark.read.schema(T.StructType([*schema.fields, flag])).parquet(path)
+    if isinstance(schema[column].dataType, T.StringType):
+        # Only the folder without a value is looked at row by row, so filters still skip all other folders.
+        blank = stored.where(F.col(column).isNull()).withColumn(column, F.when(F.col(flag.name), F.lit("")))
+        stored = stored.where(F.col(column).isNotNull()).unionByName(blank)
+    return stored.select(*schema.fieldNames())
 
 
 def write_report_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ("platform", "query")) -> None:

@@ -33,15 +33,16 @@ def test_bucketed_join_needs_no_exchange(spark, tables):
     assert "SortMergeJoin" in plan and "Exchange" not in plan
     _same_multiset(rb.select(*reviews.columns), reviews)
     assert_same_dataframes(rentals.latest_review_per_listing(lb, rb), rentals.latest_review_per_listing(listings, reviews))
-    assert_same_dataframes(rentals.frequent_traveller(lb, rb), rentals.frequent_traveller(listings, reviews))
+    assert_same_dataframes(rentals.frequent_traveller(lb, rb, bucketed=True), rentals.frequent_traveller(listings, reviews))
 
 
 def test_partition_by_city_keeps_variants_and_prunes(spark, tables):
-    listings, _ = tables
+    listings = tables[0].unionByName(tables[0].limit(3).withColumn("city", F.lit("")))
     path = tempfile.mkdtemp(prefix="by-city-") + "/t"
     write_partitioned(listings, "city", path)
-    back = read_partitioned(spark, path, listings.schema)
+    back = read_partitioned(spark, path, listings.schema, "city")
     _same_multiset(back, listings)
+    assert back.where("city = ''").count() == 3
     portland = back.where(F.col("city") == "Portland")
     _same_multiset(portland, listings.where(F.col("city") == "Portland"))
     assert "PartitionFilters: [isnotnull(city" in portland._jdf.queryExecution().executedPlan().toString()
