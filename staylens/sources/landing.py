@@ -10,9 +10,9 @@ The input is a file listing shaped like Spark's ``binaryFile`` source
   reported.
 * CSV: the first record is the header (a byte-order mark is dropped); cells
   align by name, so files may order, omit or add columns freely.  Quoted cells
-  keep commas, line breaks and doubled quotes.  Records are split by a small
-  per-file helper (a file is one task, as with Spark's multi-line CSV reader);
-  everything after that is Spark expressions.
+  keep commas, line breaks and doubled quotes.  Records are split and aligned
+  by a small per-file helper (a file is one task, as with Spark's multi-line
+  CSV reader); everything after that is Spark expressions.
 * JSON: an array of records, or ``{column: {index: value}}`` with one record
   per index in numeric index order.  Values are kept as their JSON text.
 * Cells are typed by :mod:`staylens.functions.cells`.
