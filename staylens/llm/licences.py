@@ -1,7 +1,7 @@
 """Licence notices in documents, paragraph by paragraph.
 
-A sparse logistic regression over one- and two-word sequences names the licence family of each paragraph that speaks of
-rights, or ``unknown``.  It is trained on the notices below and on everyday sentences with the same words, and its
+A sparse logistic regression over one- and two-word sequences names the licence family of each paragraph, or
+``unknown``.  It is trained on the notices below and on everyday sentences with the same words, and its
 confidence is calibrated on variants that it was not trained on.  The share of the family's notice that the paragraph
 repeats confirms the prediction.
 """
@@ -9,7 +9,9 @@ repeats confirms the prediction.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 CONFIRMED = 0.6  # share of the nearest notice's sequences that a paragraph must repeat
-#: A paragraph without any of these is never a licence notice.
+#: A paragraph with any of these speaks of rights and is listed even if it names no licence.
 MENTION = r"(?i)licen[cs]|copyright|copyleft|warrant|public domain|rights reserved|creative commons|permission|\bspdx\b"
 
 #: Usual short notices of each family.
@@ -38,12 +40,14 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "released under the GPL license version 2 or later",
+        "Licensed under GPLv2 or GPLv3",
+        "covered by the GNU GPL version 3",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "bsd": [
         "Released under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted; no warranty",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "mpl": [
@@ -64,6 +68,7 @@ NOTICES = {
     "public-domain": [
         "This work has been dedicated to the public domain under CC0 1.0 Universal.",
         "The author has placed this work in the public domain and waives all copyright.",
+        "Made available under CC0 1.0.",
         "This is free and unencumbered software released into the public domain.",
     ],
     "all-rights-reserved": [
@@ -89,7 +94,23 @@ No license is needed to work from home.
 The officer may modify the permission in writing.
 The commons behind the village are open to the public.
 They restored the common and distributed free food.
-A warrant was issued for his arrest under the law.""".split("\n")
+A warrant was issued for his arrest under the law.
+The film was released in 2019 and all of the actors came to the opening.
+This version of the story is shorter, and the later one has 12 parts.
+Food and water were distributed under the bridge by the soldiers.
+It is not known who made the first one, or whether it was made in this town.
+The text is available in the library and may be read by all.
+You can use it with or without sugar, as long as it is not cold.
+In 1984 the author moved to the coast and had 3 children.
+The source of the river is in the north, 40 km from the border.
+He wrote the code in 2 days, and she read the file by the fire.
+All of them had to be at work by 8 or 9, except for the cook.
+The table was reserved for 4 people, but no one came.
+The general gave the order to free the prisoners.
+This is the last part of the road to the sea, and it is the best.
+The following conditions make the work of a farmer hard.
+An international group of 20 students will be the subject of the next publication.
+She has a copy of the book, and that is all that is left of it.""".split("\n")
 
 
 def sequences(text: str) -> list[str]:
@@ -126,6 +147,10 @@ def _examples(rng: np.random.Generator, each: int) -> tuple[list[list[str]], np.
                     words = [*rng.choice(filler, around[0]), *words, *rng.choice(filler, around[1])]
                 texts.append(sequences(" ".join(words)))
                 labels.append(label)
+    for _ in range(each * 10):  # whole paragraphs of everyday text, and loose words of it
+        lines = rng.choice(EVERYDAY, rng.integers(2, 12))
+        texts.append(sequences(" ".join(lines if rng.random() < 0.5 else rng.choice(filler, rng.integers(1, 60)))))
+        labels.append(len(NOTICES))
     return texts, np.array(labels)
 
 
@@ -164,6 +189,30 @@ def fit_licences(each: int = 30, steps: int = 400, rate: float = 0.5, sparsity:
     return LicenceModel(families, [vocabulary[i] for i in used], weights[used] * best, bias * best)
 
 
+def telling_words(model: LicenceModel) -> list[str]:
+    """Words of which every paragraph that the model gives a licence family has at least one.
+
+    All others, everyday words first, are left out as long as no text of them alone could outweigh ``unknown``.
+    """
+    gains = np.maximum(model.weights[:, :-1] - model.weights[:, -1:], 0)
+    lead = model.bias[-1] - model.bias[:-1]
+    usual = Counter(word for line in EVERYDAY for word in sequences(line))
+    parts = [set(s.split()) for s in model.vocabulary]
+    silent: set[str] = set()
+    words = set().union(*parts)
+    for word in sorted(words, key=lambda w: (-usual[w], w)):
+        if (gains[[p <= silent | {word} for p in parts]].sum(0) < lead - 0.01).all():
+            silent.add(word)
+    return sorted(words - silent)
+
+
+def _any_word(words: list[str]) -> str:
+    """A pattern for lower-case text that has one of ``words``, as ``sequences`` cuts them."""
+    starts = [f"{first}(?:{'|'.join(w[1:] for w in own)})" for first, own in groupby(words, lambda w: w[0])]
+    listed = "|".join(starts).replace("#", "(?:#|[0-9]+)")
+    return f"(?<![a-z0-9#])(?:{listed})(?![a-z0-9#])"
+
+
 def _constant(values: list, kind: str | None = None) -> Column:
     column = F.split(F.lit("|".join(map(str, values))), r"\|")
     return column.cast(f"array<{kind}>") if kind else column
@@ -174,16 +223,18 @@ def _weighed(found: Column, table: Column, bias: float) -> Column:
 
 
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """Every paragraph of ``docs(doc_id, text)`` that speaks of rights, with its licence family.
+    """Every paragraph of ``docs(doc_id, text)`` that is a licence notice or speaks of rights, with its licence family.
 
     Paragraphs are the lines of the whole text.  Returns ``doc_id``, ``paragraph`` (line number from 0), ``family``
     (``unknown`` where no licence is likely), ``probability``, ``overlap`` (share of the family's nearest notice that
-    the paragraph repeats) and ``confirmed``.  Null and empty texts, and those that never mention rights, give no row;
-    repeated rows give repeated results; further columns are ignored.
+    the paragraph repeats) and ``confirmed``.  Null and empty texts give no row, nor do paragraphs without a licence
+    that never mention rights; repeated rows give repeated results; further columns are ignored.
     """
     text = F.col("text").cast("string")
-    lines = docs.where(text.rlike(MENTION)).select("doc_id", F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
-    found = lines.where(F.col("line").rlike(MENTION)).withColumn("found", sequence_column(F.col("line")))
+    telling = _any_word(telling_words(model))
+    lines = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
+    lines = lines.withColumn("mention", F.col("line").rlike(MENTION))
+    found = lines.where(F.col("mention") | F.lower("line").rlike(telling)).withColumn("found", sequence_column(F.col("line")))
     known = found.withColumn("known", F.array_intersect("found", _constant(model.vocabulary)))
     scores = []
     for family, (weights, bias) in enumerate(zip(model.weights.T, model.bias)):
@@ -197,5 +248,7 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     for family, notices in NOTICES.items():
         shares = [F.size(F.array_intersect("found", _constant(sequences(n)))) / len(sequences(n)) for n in notices]
         overlap = F.when(F.col("best")["family"] == family, F.greatest(*shares)).otherwise(overlap)
+    listed = F.when(F.col("mention") | (F.col("best")["family"] != UNKNOWN), F.array("best"))
+    scored = scored.withColumn("best", F.explode(listed))  # a plain filter would be moved down and score every line twice
     result = scored.select("doc_id", "paragraph", F.col("best")["family"].alias("family"), (1 / total).alias("probability"), overlap.alias("overlap"))
     return result.withColumn("confirmed", F.col("overlap") >= CONFIRMED)

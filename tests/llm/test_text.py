@@ -169,6 +169,30 @@ def test_licence_notices(spark):
     assert found == {(1, 1): ("mit", True), (1, 2): ("unknown", False), (4, 0): ("apache", True)}
 
 
+def test_licence_notices_that_do_not_mention_rights(spark):
+    notices = {
+        "Released under GPLv3.": "gpl",
+        "This text is available under CC BY-SA 4.0.": "cc-by",
+        "Dedicated under CC0 1.0.": "public-domain",
+        "Distributed under the GNU GPL, version 2 or later.": "gpl",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that ...": "bsd",
+    }
+    docs = spark.createDataFrame([(1, "\n".join(["He was released under the bridge.", *notices]))], "doc_id long, text string")
+    found = licences.find_licences(docs, licences.fit_licences()).collect()
+    assert {r.paragraph: r.family for r in found} == dict(enumerate(notices.values(), 1))
+
+
+def test_licence_notices_have_a_telling_word():
+    model = licences.fit_licences()
+    telling, place = set(licences.telling_words(model)), {s: i for i, s in enumerate(model.vocabulary)}
+    others = sorted({w for s in model.vocabulary for w in s.split()} - telling)
+    pattern, rng = licences._any_word(sorted(telling)), random.Random(6)
+    for text in [" ".join(others)] + [" ".join(rng.choices(others, k=rng.randint(1, 40))) for _ in range(2000)]:
+        score = model.bias + model.weights[[place[s] for s in licences.sequences(text) if s in place]].sum(0)
+        assert score.argmax() == len(model.families) - 1 and not re.search(pattern, text)
+    assert all(re.search(pattern, w.replace("#", "3.0")) for w in telling)
+
+
 def test_pipeline_keeps_the_columns(spark, data_dir):
     import corpus_pipeline
 
