@@ -2,8 +2,8 @@
 
 Words score positive and tags negative, and the contiguous run with the largest sum, found in one scan, is the article.
 The weights come from labelled pages, those that mark their article with an ``article`` or ``main`` element: a word
-counts by how often words under the same element lie inside, a tag by how seldom it does.  Elements that never hold
-article text, such as menus, forms, adverts and reader comments, are left out wherever they stand.
+counts by how often words under the same element lie inside, a tag by how seldom it does.  Elements beside the article,
+such as menus, forms, adverts and reader comments, are left out wherever they stand, unless they wrap the article.
 """
 
 from __future__ import annotations
@@ -28,44 +28,80 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _NEVER = frozenset("head nav footer aside form button select menu dialog object audio video canvas".split())
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|footer|cookies?|consent|notice|popup|modal|"
-    r"comments?|replies|disqus|share|sharing|social|related|newsletter|subscribe|login|signup|search|pagination|complementary)(?:$|[\s_-])",
+    r"(?:^|\s)(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|footer|cookies?|consent|notice|popup|modal|"
+    r"comments?|replies|disqus|share|sharing|social|related|newsletter|subscribe|login|signup|search|pagination|complementary)(?:$|\s)",
     re.I,
 )
+_TALK = re.compile(r"(?:^|\s)(?:comments?|replies|disqus)(?:$|\s)", re.I)
 _MARKS = frozenset(("article", "main"))
 
 
-def _elements(html: str) -> Iterator[tuple[str, str, str, bool, bool]]:
+class _Tree:
+    """The elements of a page in page order, with their words; element 0 is the page."""
+
+    def __init__(self) -> None:
+        self.parent, self.aside, self.talk, self.words, self.article = [0], [False], [False], [0], [0]
+
+    def add(self, parent: int, aside: bool, talk: bool) -> int:
+        for column, value in ((self.parent, parent), (self.aside, aside), (self.talk, talk), (self.words, 0), (self.article, 0)):
+            column.append(value)
+        return len(self.parent) - 1
+
+    def left_out(self) -> list[bool]:
+        """Whether each element stands beside the article, or lies in one that does.
+
+        What holds most words of the marked articles, or of a page without any, wraps the article and stays.  As reader
+        comments may outgrow a marked article, they must hold all of it.
+        """
+        for i in range(len(self.parent) - 1, 0, -1):
+            self.words[self.parent[i]] += self.words[i]
+            self.article[self.parent[i]] += self.article[i]
+        held, out = self.article if self.article[0] else self.words, [False]
+        for i in range(1, len(self.parent)):
+            wraps = held[i] == held[0] if self.talk[i] and self.article[0] else 2 * held[i] > held[0]
+            out.append(out[self.parent[i]] or (self.aside[i] and not wraps))
+        return out
+
+
+def _elements(html: str) -> list[tuple[str, str, str, bool, bool]]:
     """Text and tags in page order: ``(kind, name, value, left out, inside a marked article)``; kind is ``text``, ``open`` or ``close``."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # name, name with class, left out, marked
+    tree, found = _Tree(), []
+    stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # name, name with class, element, marked
     at, end = 0, len(html)
     while at < end:
         token = _TOKEN.match(html, at)
         at = token.end()
         text, name = token.group(), (token.group(2) or "").lower()
-        _, under, out, marked = stack[-1]
+        _, under, element, marked = stack[-1]
         if not name:
             if text[0] != "<" or text == "<":
-                yield "text", under, text, out, marked
+                n = len(text.split())
+                tree.words[element] += n
+                if marked:
+                    tree.article[element] += n
+                found.append(("text", under, text, element, marked))
             continue
         if token.group(1):
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth:
                 del stack[depth:]
-            yield "close", name, "", out, stack[-1][3] and marked
+            found.append(("close", name, "", element, stack[-1][3] and marked))
             continue
         if name in _RAW_END:
             close = _RAW_END[name].search(html, at)
             at = close.end() if close else end if name in ("script", "style") else at
             continue
         label = " ".join(a or b or c for a, b, c in _LABEL.findall(token.group(3))) if token.group(3) else ""
-        hidden = out or name in _NEVER or (name == "header" and not marked) or bool(label and name not in ("html", "body") and _NAMED.search(label))
+        named = bool(label and name not in ("html", "body") and _NAMED.search(label))
+        own = tree.add(element, named or name in _NEVER or (name == "header" and not marked), named and bool(_TALK.search(label)))
         key = f"{name}.{label.split()[0].lower()}" if label.split() else name
-        yield "open", key, name, hidden, marked
+        found.append(("open", key, name, own, marked))
         if name == "p" and stack[-1][0] == "p":
             stack.pop()
         if name not in _VOID and name not in _INLINE:
-            stack.append((name, key, hidden, marked or name in _MARKS))
+            stack.append((name, key, own, marked or name in _MARKS))
+    out = tree.left_out()
+    return [(kind, name, value, out[element], marked) for kind, name, value, element, marked in found]
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,7 +110,7 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     outside: Counter = Counter()
     for frame in batches:
         for html in frame["html"]:
-            tokens = list(_elements(html or ""))
+            tokens = _elements(html or "")
             if any(marked for *_, marked in tokens):
                 for kind, name, value, out, marked in tokens:
                     n = len(value.split()) if kind == "text" else 1
@@ -114,7 +150,7 @@ def best_run(scores: list[float]) -> tuple[int, int]:
 
 def main_text(html: str | None, weights: Weights) -> str:
     """The blocks of a page's best run, one a line."""
-    tokens = list(_elements(html or ""))
+    tokens = _elements(html or "")
     scores = []
     for kind, name, value, out, _ in tokens:
         if kind == "text":

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staylens.llm import licences, mixing, packing
 from staylens.llm.folds import held_out
 from staylens.llm.language import fit_languages, identify_languages, keep_recognised
-from staylens.llm.main_text import extract_main_text, fit_weights
+from staylens.llm.main_text import extract_main_text, fit_weights, main_text
 from staylens.llm.quality import fit_quality, keep_good, score_quality
 from staylens.llm.shingle_join import near_copies
 from staylens.llm.storage import tokenizer_path
@@ -162,6 +162,19 @@ def test_main_text_leaves_out_the_rest(spark):
     assert (found[98].text, found[99].text, found[100].text) == ("", "", "plain words only")
 
 
+def test_main_text_inside_wrappers():
+    article = "<p>" + "Plain words of the article. " * 9 + "</p>"
+    aside = '<nav>Home</nav><div class="sidebar">Other pages</div>'
+    for mark in ("article", "div"):
+        for wrapper in ('div class="content-sidebar-wrap"', 'div class="site has-sidebar"', 'div class="container no-sidebar"', 'div class="search"', "form", "aside"):
+            name = wrapper.split()[0]
+            text = main_text(f"<body><{wrapper}>{aside}<{mark}>{article}</{mark}></{name}><footer>All of it</footer></body>", {})
+            assert text == " ".join(["Plain words of the article."] * 9), (mark, wrapper)
+    talk = '<div class="comments"><p>' + "Nice one. " * 99 + "</p></div>"
+    assert "Nice" not in main_text(f"<main>{article}{talk}</main>", {}) + main_text(f"<main>{article}</main>{talk}", {})
+    assert main_text("<article><p>Short.</p></article><footer>A footer with more words.</footer>", {("text", "p"): 9.0}) == "Short."
+
+
 def test_licence_notices(spark):
     lines = ["Foo bar.", "Released under the MIT License.", "You need a driving licence to rent a car."]
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, None), (3, ""), (4, "Licensed under the Apache License, Version 2.0.")], "doc_id long, text string")
