@@ -216,3 +216,17 @@ def test_pipeline_keeps_the_columns(spark, data_dir):
         docs = stage(spark, docs, root)
         assert docs.columns == columns
     assert docs.count() > 0
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    import corpus_pipeline
+
+    rng = random.Random(7)
+    a, b, c, d = (" ".join(words(rng, 40)) for _ in range(4))
+    rows = [(1, a, "x"), (2, b, "x"), (2, b, "x"), (2, b, "x"), (3, a, "x"), (3, c, "x"), (None, d, "x"), (None, d, "y"), (None, c, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = [tuple(r) for r in corpus_pipeline.distinct(spark, docs, "").collect()]
+    assert sorted((t, i) for i, t, _ in found if i) == sorted([(a, 1), (b, 2), (c, 3)])
+    assert [(i, t) for i, t, _ in found if not i] == [(None, d)]
+    again = corpus_pipeline.distinct(spark, spark.createDataFrame(rows[::-1], docs.schema), "").collect()
+    assert sorted(found, key=str) == sorted(map(tuple, again), key=str)
