@@ -35,11 +35,21 @@ def _sequences(data: np.ndarray) -> np.ndarray:
     return ((b[:-2] * 40503) ^ (b[1:-1] * 9973) ^ (b[2:] * 257)) & (SLOTS - 1)
 
 
+def _slots(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The slot of the sequence at every byte; ``SLOTS``, which weighs nothing, where it would reach into the next text."""
+    slots = np.full(len(data), SLOTS, dtype=np.int32)
+    if len(data) > 2:
+        slots[:-2] = _sequences(data)
+    ends = np.append(starts[1:], len(data))
+    slots[ends - 1] = slots[ends - 2] = SLOTS
+    return slots
+
+
 @dataclass
 class LanguageModel:
     names: list[str]
     code: np.ndarray  # languages x bits, -1 or 1
-    weights: np.ndarray  # slots x bits
+    weights: np.ndarray  # slots x bits, and a last row of zeros
 
 
 def codewords(n: int) -> np.ndarray:
@@ -58,9 +68,8 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in batches:
         for name, own in frame.groupby("lang"):
             total = counts.setdefault(name, np.zeros(SLOTS, dtype=np.int64))
-            for data, _, _ in byte_pieces(own["text"]):
-                if len(data) > 2:
-                    total += np.bincount(_sequences(data), minlength=SLOTS)
+            for data, starts, _ in byte_pieces(own["text"]):
+                total += np.bincount(_slots(data, starts), minlength=SLOTS + 1)[:SLOTS]
     for name, total in counts.items():
         used = np.flatnonzero(total)
         yield pd.DataFrame({"lang": name, "slot": used, "n": total[used]})
@@ -82,8 +91,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     code = codewords(len(names))
     usual = counts.sum(0) / max(counts.sum(), 1)
     share = (counts + SMOOTHING * usual) / (counts.sum(1, keepdims=True) + SMOOTHING)
-    weights = np.zeros((SLOTS, code.shape[1] if names else 0), dtype=np.float32)
-    seen = usual > 0
+    weights = np.zeros((SLOTS + 1, code.shape[1] if names else 0), dtype=np.float32)
+    seen = np.flatnonzero(usual)
     for bit in range(weights.shape[1]):
         one, zero = code[:, bit] > 0, code[:, bit] < 0
         if zero.any() and one.any():
@@ -102,10 +111,7 @@ def predicted(model: LanguageModel, texts: Sequence[str | None]) -> tuple[np.nda
     """The language and its score for each of ``texts``."""
     total, n = np.zeros((len(texts), model.weights.shape[1])), np.zeros(len(texts))
     for data, starts, where in byte_pieces(texts):
-        slots = np.zeros(len(data), dtype=np.int32)
-        if len(data) > 2:
-            slots[:-2] = _sequences(data)
-        np.add.at(total, where, np.add.reduceat(model.weights[slots], starts, axis=0))
+        np.add.at(total, where, np.add.reduceat(model.weights[_slots(data, starts)], starts, axis=0))
         np.add.at(n, where, np.diff(np.append(starts, len(data))))
     if not model.names or not len(texts):
         return np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))

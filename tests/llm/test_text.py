@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm import licences, mixing, packing
 from staylens.llm.folds import held_out
-from staylens.llm.language import fit_languages, identify_languages, keep_recognised
+from staylens.llm.language import fit_languages, identify_languages, keep_recognised, predicted
 from staylens.llm.main_text import extract_main_text, fit_weights, main_text
 from staylens.llm.quality import fit_quality, keep_good, score_quality
 from staylens.llm.shingle_join import near_copies
@@ -230,3 +230,11 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert [(i, t) for i, t, _ in found if not i] == [(None, d)]
     again = corpus_pipeline.distinct(spark, spark.createDataFrame(rows[::-1], docs.schema), "").collect()
     assert sorted(found, key=str) == sorted(map(tuple, again), key=str)
+
+
+def test_languages_do_not_depend_on_neighbours(spark):
+    rng = random.Random(8)
+    rows = [(" ".join(words(rng, 30, lang)), lang) for lang in ["xx", "yy", "zz"] * 20]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    alone = predicted(model, ["ba"])[1][0]
+    assert all(predicted(model, ["ba", text])[1][0] == alone for text, _ in rows)
