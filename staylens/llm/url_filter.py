@@ -37,12 +37,16 @@ class Level:
         return found
 
 
-def bloom_level(keys: DataFrame, number: int) -> Level | None:
-    """A filter over ``keys(key)``; none if there are no keys.  Only its set words reach the driver."""
+def bloom_level(keys: DataFrame, number: int, others: int = 0) -> Level | None:
+    """A filter over ``keys(key)``; none if there are no keys.  Only its set words reach the driver.
+
+    It is large enough that of ``others`` further keys no more pass by mistake than there are keys.
+    """
     n = keys.count()
     if not n:
         return None
-    level = Level(number, [0] * (n * BITS_PER_KEY // 64 + 1))
+    bits = max(n * BITS_PER_KEY, int(n * HASHES * (others / n) ** (1 / HASHES)))
+    level = Level(number, [0] * (bits // 64 + 1))
     placed = keys.select(F.explode(F.array(*level.positions(F.col("key")))).alias("at"))
     placed = placed.withColumn("bit", F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("at") % 64).cast("int")))
     words = placed.groupBy(F.floor(F.col("at") / 64).cast("int").alias("word")).agg(F.bit_or("bit").alias("bits"))
@@ -66,7 +70,7 @@ def bloom_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
     made distinct.
     """
     inside = listed.where("key is not null").distinct()
-    first = bloom_level(inside, 0)
+    first = bloom_level(inside, 0, universe.count())
     if first is None:
         return []
     levels = [first]
@@ -101,7 +105,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     longest fitting rule gives the verdict ``allow`` or ``block``.  A url that fits none is not listed and gets
     ``otherwise``; so do null and odd urls, whose ``host`` and ``path`` are empty.  Returns ``page_id``, ``host``,
     ``path``, ``rule`` (null without one) and ``verdict``, one row per input row; repeated urls are judged alike, and
-    further columns are ignored.  The lists of rules must fit into a query's constants: about a byte a rule.
+    further columns are ignored.  The lists of rules must fit into a query's constants: a few bytes a rule.
     """
     known = rules.where("rule is not null").select(F.col("rule").alias("key"), "verdict")
     path_size = F.length("key") - F.length(F.substring_index("key", "/", 1))

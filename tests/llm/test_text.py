@@ -238,3 +238,11 @@ def test_languages_do_not_depend_on_neighbours(spark):
     model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
     alone = predicted(model, ["ba"])[1][0]
     assert all(predicted(model, ["ba", text])[1][0] == alone for text, _ in rows)
+
+
+def test_url_filter_stays_small_over_many_keys(spark):
+    from staylens.llm.url_filter import bloom_cascade
+
+    listed = spark.createDataFrame([(f"{i}.com/",) for i in range(5)], "key string")
+    levels = bloom_cascade(listed, spark.range(200_000).select(F.concat("id", F.lit(".com/")).alias("key")))
+    assert sum(len(level.words) for level in levels) < 30
