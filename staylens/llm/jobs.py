@@ -14,11 +14,12 @@ from staylens.llm.packing import pack_documents
 from staylens.llm.quality import fit_quality, score_quality
 from staylens.llm.shingle_join import near_copies
 from staylens.llm.storage import tokenizer_path
+from staylens.llm.token_files import read_token_files, write_token_files
 from staylens.llm.url_filter import judge_urls
 from staylens.llm.vector_dedup import near_vectors
 from staylens.llm.vector_search import top_inner_products
 from staylens.llm.vectors import finite_vectors
-from staylens.session import read_table
+from staylens.session import fresh_location, read_table
 
 VECTOR_SCALE = 1024
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -95,3 +96,11 @@ def main_text_job(spark: SparkSession, root: str) -> DataFrame:
 def licences_job(spark: SparkSession, root: str) -> DataFrame:
     """The licence notices in all documents."""
     return find_licences(read_table(spark, root, "documents"), fit_licences())
+
+
+def token_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to seekable files, and digest what is read back from them."""
+    folder = fresh_location(spark, "token_files")
+    write_token_files(read_table(spark, root, "documents"), tokenizer_path(name="word_bpe_49k.json"), folder)
+    found = read_token_files(spark, folder)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
