@@ -10,10 +10,11 @@ from staylens.llm.language import fit_languages, identify_languages
 from staylens.llm.licences import find_licences, fit_licences
 from staylens.llm.main_text import extract_main_text, fit_weights
 from staylens.llm.mixing import mix_sources, text_size, weighted_targets
-from staylens.llm.packing import pack_documents
+from staylens.llm.packing import SPLIT, pack_documents
 from staylens.llm.quality import fit_quality, score_quality
 from staylens.llm.shingle_join import near_copies
 from staylens.llm.storage import tokenizer_path
+from staylens.llm.token_alignment import align_tokenizers
 from staylens.llm.token_files import read_token_files, write_token_files
 from staylens.llm.url_filter import judge_urls
 from staylens.llm.vector_dedup import near_vectors
@@ -104,3 +105,9 @@ def token_files_job(spark: SparkSession, root: str) -> DataFrame:
     write_token_files(read_table(spark, root, "documents"), tokenizer_path(name="word_bpe_49k.json"), folder)
     found = read_token_files(spark, folder)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens_job(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer meet in every document."""
+    ranks, pieces = tokenizer_path(name="byte_bpe_50k.tiktoken"), tokenizer_path(name="piece_bpe_32k.model")
+    return align_tokenizers(read_table(spark, root, "documents"), ranks, SPLIT, pieces)
