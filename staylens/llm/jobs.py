@@ -20,9 +20,11 @@ from staylens.llm.url_filter import judge_urls
 from staylens.llm.vector_dedup import near_vectors
 from staylens.llm.vector_search import top_inner_products
 from staylens.llm.vectors import finite_vectors
+from staylens.llm.whitening import whiten
 from staylens.session import fresh_location, read_table
 
 VECTOR_SCALE = 1024
+WHITE_SCALE, WHITE_SHIFT = 64, 1_000_000
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -111,3 +113,9 @@ def aligned_tokens_job(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level and a sentence-piece tokenizer meet in every document."""
     ranks, pieces = tokenizer_path(name="byte_bpe_50k.tiktoken"), tokenizer_path(name="piece_bpe_32k.model")
     return align_tokenizers(read_table(spark, root, "documents"), ranks, SPLIT, pieces)
+
+
+def whitened_job(spark: SparkSession, root: str) -> DataFrame:
+    """The sixteen strongest whitened components of all embeddings, over whole numbers."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * WHITE_SCALE) + WHITE_SHIFT)
+    return whiten(finite_vectors(read_table(spark, root, "embeddings")).select("vec_id", whole.alias("v")))
