@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.sources import landing as L
+from staylens.sources.merge import merge_reviews
 from staylens.sources.sinks import append_table
 from staylens.session import fresh_location, read_table
 
@@ -14,21 +15,26 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "import_files")
 
 
-def import_listings_folder_job(spark: SparkSession, root: str) -> DataFrame:
-    """Import the listings folders into a new listings table; returns the typed records."""
-    return L.import_folder(spark, _files(spark, root), "listings", fresh_location(spark, "listings")).records
+def import_listings_folder_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Import the listings folders into ``table``, or else a new listings table; returns the typed records."""
+    return L.import_folder(spark, _files(spark, root), "listings", table or fresh_location(spark, "listings")).records
 
 
-def import_reviews_folder_job(spark: SparkSession, root: str) -> DataFrame:
-    """Import the reviews folders into a new reviews table; returns the typed records."""
-    return L.import_folder(spark, _files(spark, root), "reviews", fresh_location(spark, "reviews")).records
+def import_reviews_folder_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Import the reviews folders into ``table``, or else a new reviews table; returns the typed records."""
+    return L.import_folder(spark, _files(spark, root), "reviews", table or fresh_location(spark, "reviews")).records
+
+
+def merge_imported_reviews_job(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Bring the reviews up to date from the landing files; a later run with the same ``location`` continues its table."""
+    return merge_reviews(spark, _files(spark, root), location or fresh_location(spark, "merged"), read_table(spark, root, "reviews")).reviews
 
 
 def append_imported_listings(spark: SparkSession, listings: DataFrame, files: DataFrame, table: str) -> DataFrame:
     """Append the stored listings and then the imported listing files to ``table``; returns its listings columns."""
     append_table(spark, listings, table)
     L.import_folder(spark, files, "listings", table)
-    return spark.read.option("mergeSchema", "true").parquet(table).select(*listings.columns)
+    return spark.read.schema(listings.schema).parquet(table)
 
 
 def append_imported_listings_job(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +54,7 @@ def load_json_records_job(spark: SparkSession, root: str) -> DataFrame:
 def import_json_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Report every JSON file's shape and store the object files as one document row each."""
     docs = L.import_json_documents(_files(spark, root)).checkpoint()
-    objects = docs.where(F.col("kind") == "object").select("path", "n_fields", F.parse_json("document").alias("document"))
+    objects = docs.where(F.col("kind") == "object").select("path", "n_fields", F.try_parse_json("document").alias("parsed"), "document")
     objects.write.mode("overwrite").parquet(fresh_location(spark, "json_documents"))
     return docs.drop("document")
 

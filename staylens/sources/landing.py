@@ -14,7 +14,7 @@ The input is a file listing shaped like Spark's ``binaryFile`` source
   by a small per-file helper (a file is one task, as with Spark's multi-line
   CSV reader); everything after that is Spark expressions.
 * JSON: an array of records, or ``{column: {index: value}}`` with one record
-  per index in numeric index order.  Values are kept as their JSON text.
+  per index in numeric index order.  Values keep their text as written.
 * Cells are typed by :mod:`staylens.functions.cells`.
 """
 
@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from staylens.functions.cells import empty_to_null, typed_cell, typed_columns
 from staylens.operators.rows import union_by_name
 from staylens.sources.csv_split import aligned_csv, split_csv
+from staylens.sources.json_split import json_shapes, split_json
 
 ENTITIES = ("listings", "reviews")
 SUPPORTED = {".csv": "csv", ".json": "json"}
@@ -142,11 +143,6 @@ def importable(files: DataFrame, entity: str, kind: str | None = None) -> DataFr
     return c.where(keep)
 
 
-def file_text(content: Column) -> Column:
-    """File bytes as UTF-8 text without a leading byte-order mark; undecodable bytes become U+FFFD."""
-    return F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"^\uFEFF", "")
-
-
 # --- CSV ------------------------------------------------------------------
 
 
@@ -173,55 +169,19 @@ def csv_file_headers(files: DataFrame) -> DataFrame:
 
 # --- JSON -----------------------------------------------------------------
 
-_RECORDS = "array<map<string,string>>"
-_COLUMNS = "map<string,map<string,string>>"
-
-
 def json_records(files: DataFrame) -> DataFrame:
-    """``source_path, record_no, fields`` (a map of raw JSON texts) for JSON record files."""
-    text = files.select(F.col("path").alias("source_path"), file_text(F.col("content")).alias("_text"))
-    # Each file is parsed in the one layout its first character allows.
-    arrays = F.when(F.col("_text").rlike(r"^\s*\["), F.from_json("_text", _RECORDS))
-    objects = F.when(F.col("_text").rlike(r"^\s*\{"), F.from_json("_text", _COLUMNS))
-    as_array = text.select("source_path", F.posexplode(arrays).alias("_pos", "fields")).where(F.col("fields").isNotNull())
-    as_array = as_array.select("source_path", (F.col("_pos") + 1).cast("long").alias("record_no"), "fields")
-    columns = text.select("source_path", F.posexplode(F.map_entries(objects)).alias("_pos", "_entry"))
-    cells = columns.select("source_path", "_pos", F.col("_entry.key").alias("_column"), F.explode("_entry.value").alias("_index", "_value"))
-    entries = F.array_sort(F.collect_list(F.struct("_column", "_pos", "_value")))
-    by_index = cells.groupBy("source_path", "_index").agg(entries.alias("_entries"))
-    # A repeated key keeps its last value.
-    last = F.filter("_entries", lambda e, i: F.coalesce(F.get("_entries", i + 1)["_column"] != e["_column"], F.lit(True)))
-    fields = F.map_from_entries(F.transform(last, lambda e: F.struct(e["_column"], e["_value"])))
-    by_index = by_index.select("source_path", "_index", fields.alias("fields"))
-    index_order = Window.partitionBy("source_path").orderBy(F.col("_index").try_cast("long"), "_index")
-    as_columns = by_index.select("source_path", F.row_number().over(index_order).cast("long").alias("record_no"), "fields")
-    return union_by_name([as_array, as_columns])
+    """``source_path, record_no, fields`` (a map of raw cells) for JSON record files."""
+    return files.select("path", "content").mapInPandas(split_json, "source_path string, record_no long, fields map<string,string>")
 
 
 def json_cell(name: str) -> Column:
     return F.col("fields").getItem(name)
 
 
-def json_document_shape(text: Column) -> tuple[Column, Column, Column]:
-    """(kind, n_fields, n_elements) of one JSON text: 'object', 'array' or 'invalid'."""
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    parses = F.try_parse_json(text).isNotNull()
-    keys = F.json_object_keys(text)
-    length = F.json_array_length(text)
-    is_object = parses & keys.isNotNull() & trimmed.endswith("}")
-    is_array = parses & length.isNotNull() & trimmed.endswith("]")
-    kind = F.when(is_object, "object").when(is_array, "array").otherwise("invalid")
-    return kind, F.when(is_object, F.size(keys).cast("long")), F.when(is_array, length.cast("long"))
-
-
 def import_json_documents(files: DataFrame) -> DataFrame:
-    """Every ``.json`` file (any folder) as one document: its shape and field count."""
-    jsons = classify_files(files).where(F.col("extension") == ".json")
-    text = file_text(F.col("content"))
-    kind, n_fields, n_elements = json_document_shape(text)
-    return jsons.select(
-        "path", kind.alias("kind"), n_fields.alias("n_fields"), n_elements.alias("n_elements"), text.alias("document")
-    )
+    """Every ``.json`` file (any folder) as one document: its shape, its field or element count, and its compact text."""
+    jsons = classify_files(files).where(F.col("extension") == ".json").select("path", "content")
+    return jsons.mapInPandas(json_shapes, "path string, kind string, n_fields long, n_elements long, document string")
 
 
 RECORD_FILE_NAME = r"^[0-9]+(listings|reviews)\.json$"

@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -23,7 +24,20 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+SCHEMAS = "_schemas"  # beside a table's files; Spark's readers skip names that start with an underscore
+
+
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The columns of the table at ``path``, None when there is no table.
+
+    Appends keep them as text beside the files.  Only a table without that text has its files' footers read.
+    """
+    try:
+        kept = [T.StructType.fromJson(json.loads(r["value"])) for r in spark.read.text(f"{path}/{SCHEMAS}").collect()]
+    except AnalysisException:
+        kept = []
+    if kept:
+        return T.StructType(list({f.name: f for schema in sorted(kept, key=len) for f in schema.fields}.values()))
     try:
         return spark.read.option("mergeSchema", "true").parquet(path).schema
     except AnalysisException:
@@ -37,13 +51,16 @@ def append_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     does not fit becomes null, as an untypable cell does on import.
     """
     stored = stored_schema(spark, path)
-    if stored is not None:
-        types = {f.name: f.dataType for f in stored.fields}
-        rows = rows.select(
-            *[F.col(f"`{c}`").try_cast(types[c]).alias(c) if c in types and rows.schema[c].dataType != types[c] else F.col(f"`{c}`") for c in rows.columns]
-        )
+    types = {f.name: f.dataType for f in stored.fields} if stored else {}
+    rows = rows.select(
+        *[F.col(f"`{c}`").try_cast(types[c]).alias(c) if c in types and rows.schema[c].dataType != types[c] else F.col(f"`{c}`") for c in rows.columns]
+    )
+    added = [T.StructField(f.name, f.dataType) for f in rows.schema.fields if f.name not in types]
+    schema = T.StructType([*(stored.fields if stored else []), *added])
     rows.write.mode("append").parquet(path)
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    if added:
+        spark.createDataFrame([(schema.json(),)], "value string").write.mode("append").text(f"{path}/{SCHEMAS}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def row_hash(df: DataFrame) -> Column:

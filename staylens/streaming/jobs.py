@@ -7,7 +7,8 @@ micro-batch's changed rows with ``foreachBatch`` into its own folder,
 rewrites the same folder, so nothing is lost or counted twice; the
 checkpoint keeps offsets and state.  The current result is the newest row of
 each key across the batch folders; each run ends by writing it as a snapshot,
-so later reads skip the batches a snapshot covers.
+so later reads skip the batches a snapshot covers.  A job that is given the
+``location`` of an earlier run resumes it; otherwise it starts a new one.
 
 No watermark is set: the questions keep every key and accept rows however
 late they arrive, so state grows with the number of keys (listings,
@@ -16,7 +17,6 @@ reviewers, sample ids), not with the number of rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from staylens.session import fresh_location, read_table
 from staylens.operators.rows import union_by_name
 from staylens.sources import landing as L
+from staylens.sources.versions import folder_numbers
 
 BATCH = "batch_id"
 
@@ -72,13 +73,8 @@ SNAPSHOT = "upto"
 
 
 def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
-    """The batch id covered by the newest snapshot, from the snapshot file names alone."""
-    try:
-        files = spark.read.parquet(snapshots).inputFiles()
-    except AnalysisException:
-        return None
-    ids = [int(m.group(1)) for f in files if (m := re.search(rf"/{SNAPSHOT}=(\d+)/", f))]
-    return max(ids) if ids else None
+    """The batch id covered by the newest finished snapshot."""
+    return max(folder_numbers(spark, snapshots, SNAPSHOT), default=None)
 
 
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema, snapshots: str | None = None) -> DataFrame:
@@ -161,17 +157,17 @@ def keep_current(
     return current_rows(spark, f"{location}/result", keys, agg.schema, f"{location}/snapshots")
 
 
-def stream_reviewer_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return keep_current(spark, table_stream(spark, root, "reviews"), reviewer_counts, ["reviewer_id"], fresh_location(spark, "reviewer_counts"))
+def stream_reviewer_counts_job(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return keep_current(spark, table_stream(spark, root, "reviews"), reviewer_counts, ["reviewer_id"], location or fresh_location(spark, "reviewer_counts"))
 
 
-def stream_latest_review_per_listing_job(spark: SparkSession, root: str) -> DataFrame:
-    return keep_current(spark, table_stream(spark, root, "reviews"), latest_reviews, ["listing_id"], fresh_location(spark, "latest_reviews"))
+def stream_latest_review_per_listing_job(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return keep_current(spark, table_stream(spark, root, "reviews"), latest_reviews, ["listing_id"], location or fresh_location(spark, "latest_reviews"))
 
 
-def stream_timing_mean_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_timing_mean_job(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     return keep_current(
-        spark, table_stream(spark, root, "timing_samples"), timing_means, ["query", "phase", "platform"], fresh_location(spark, "timing_means")
+        spark, table_stream(spark, root, "timing_samples"), timing_means, ["query", "phase", "platform"], location or fresh_location(spark, "timing_means")
     )
 
 
@@ -201,5 +197,5 @@ def import_listing_files(spark: SparkSession, files: DataFrame, location: str) -
     return all_rows(spark, records_path, schema)
 
 
-def stream_import_listing_files_job(spark: SparkSession, root: str) -> DataFrame:
-    return import_listing_files(spark, table_stream(spark, root, "import_files"), fresh_location(spark, "listing_import"))
+def stream_import_listing_files_job(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return import_listing_files(spark, table_stream(spark, root, "import_files"), location or fresh_location(spark, "listing_import"))
