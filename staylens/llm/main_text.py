@@ -2,8 +2,10 @@
 
 Words score positive and tags negative, and the contiguous run with the largest sum, found in one scan, is the article.
 The weights come from labelled pages, those that mark their article with an ``article`` or ``main`` element: a word
-counts by how often words under the same element lie inside, a tag by how seldom it does.  Elements beside the article,
-such as menus, forms, adverts and reader comments, are left out wherever they stand, unless they wrap the article.
+counts by how often words under the same element lie inside, a tag by how seldom it does.  Tags inside a line of text, such
+as links, score nothing, and no other tag but the marks can outweigh more than a few words.  The run is then extended over
+the headings, paragraphs, lists and tables next to it.  Elements beside the article, such as menus, forms, adverts and
+reader comments, are left out wherever they stand, unless they wrap the article.
 """
 
 from __future__ import annotations
@@ -20,11 +22,15 @@ from pyspark.sql import functions as F
 
 SAMPLE = 5_000  # pages that the weights are learned from, at most
 RARE = 20.0  # pseudo-counts: how much evidence moves a weight off its default
+HARSHEST = -4.0  # what a tag may cost at most
+UNSEEN = -0.25  # what a tag costs that no labelled page has
+EDGE = -20.0  # what the ends of a marked article cost that no labelled page has
 
 _TOKEN = re.compile(r"""<!--.*?-->|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|</?[a-zA-Z][^>]*>|<[!?][^>]*>|[^<]+|<""", re.S)
 _RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg")}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_FLOW = _INLINE | frozenset("h1 h2 h3 h4 h5 h6 p hr ul ol li dl dt dd table caption thead tbody tfoot tr th td blockquote pre figure figcaption".split())
 _NEVER = frozenset("head nav footer aside form button select menu dialog object audio video canvas".split())
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAMED = re.compile(
@@ -41,25 +47,31 @@ class _Tree:
 
     def __init__(self) -> None:
         self.parent, self.aside, self.talk, self.words, self.article = [0], [False], [False], [0], [0]
+        self.menu, self.linked = [False], [0]
 
-    def add(self, parent: int, aside: bool, talk: bool) -> int:
-        for column, value in ((self.parent, parent), (self.aside, aside), (self.talk, talk), (self.words, 0), (self.article, 0)):
+    def add(self, parent: int, aside: bool, talk: bool, menu: bool) -> int:
+        for column, value in ((self.parent, parent), (self.aside, aside), (self.talk, talk), (self.menu, menu)):
             column.append(value)
+        for column in (self.words, self.article, self.linked):
+            column.append(0)
         return len(self.parent) - 1
 
     def left_out(self) -> list[bool]:
         """Whether each element stands beside the article, or lies in one that does.
 
         What holds most words of the marked articles, or of a page without any, wraps the article and stays.  As reader
-        comments may outgrow a marked article, they must hold all of it.
+        comments may outgrow a marked article, they must hold all of it.  A list outside marked articles whose words are all
+        linked is a menu.
         """
         for i in range(len(self.parent) - 1, 0, -1):
             self.words[self.parent[i]] += self.words[i]
             self.article[self.parent[i]] += self.article[i]
+            self.linked[self.parent[i]] += self.linked[i]
         held, out = self.article if self.article[0] else self.words, [False]
         for i in range(1, len(self.parent)):
             wraps = held[i] == held[0] if self.talk[i] and self.article[0] else 2 * held[i] > held[0]
-            out.append(out[self.parent[i]] or (self.aside[i] and not wraps))
+            menu = self.menu[i] and 0 < self.words[i] == self.linked[i]
+            out.append(out[self.parent[i]] or ((self.aside[i] or menu) and not wraps))
         return out
 
 
@@ -67,7 +79,7 @@ def _elements(html: str) -> list[tuple[str, str, str, bool, bool]]:
     """Text and tags in page order: ``(kind, name, value, left out, inside a marked article)``; kind is ``text``, ``open`` or ``close``."""
     tree, found = _Tree(), []
     stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # name, name with class, element, marked
-    at, end = 0, len(html)
+    at, end, linked = 0, len(html), False
     while at < end:
         token = _TOKEN.match(html, at)
         at = token.end()
@@ -77,10 +89,13 @@ def _elements(html: str) -> list[tuple[str, str, str, bool, bool]]:
             if text[0] != "<" or text == "<":
                 n = len(text.split())
                 tree.words[element] += n
+                tree.linked[element] += n * linked
                 if marked:
                     tree.article[element] += n
                 found.append(("text", under, text, element, marked))
             continue
+        if name == "a":
+            linked = not token.group(1)
         if token.group(1):
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth:
@@ -93,7 +108,7 @@ def _elements(html: str) -> list[tuple[str, str, str, bool, bool]]:
             continue
         label = " ".join(a or b or c for a, b, c in _LABEL.findall(token.group(3))) if token.group(3) else ""
         named = bool(label and name not in ("html", "body") and _NAMED.search(label))
-        own = tree.add(element, named or name in _NEVER or (name == "header" and not marked), named and bool(_TALK.search(label)))
+        own = tree.add(element, named or name in _NEVER or (name == "header" and not marked), named and bool(_TALK.search(label)), name in ("ul", "ol") and not marked)
         key = f"{name}.{label.split()[0].lower()}" if label.split() else name
         found.append(("open", key, name, own, marked))
         if name == "p" and stack[-1][0] == "p":
@@ -113,8 +128,8 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             tokens = _elements(html or "")
             if any(marked for *_, marked in tokens):
                 for kind, name, value, out, marked in tokens:
-                    n = len(value.split()) if kind == "text" else 1
-                    (inside if marked and not out else outside)[kind, name] += n
+                    if not out:
+                        (inside if marked else outside)[kind, name] += len(value.split()) if kind == "text" else 1
     keys = sorted(inside.keys() | outside.keys())
     yield pd.DataFrame([(k, n, inside[k, n], outside[k, n]) for k, n in keys], columns=["kind", "name", "inside", "outside"])
 
@@ -148,16 +163,34 @@ def best_run(scores: list[float]) -> tuple[int, int]:
     return where
 
 
+def _score(token: tuple[str, str, str, bool, bool], weights: Weights) -> float:
+    kind, name, value, out, _ = token
+    tag = value or name
+    if out or (kind != "text" and tag in _INLINE):
+        return 0.0
+    if kind == "text":
+        return len(value.split()) * weights.get((kind, name), 0.5)
+    return weights.get((kind, name), EDGE) if tag in _MARKS else max(weights.get((kind, name), UNSEEN), HARSHEST)
+
+
+def _whole_blocks(tokens: list[tuple[str, str, str, bool, bool]], start: int, stop: int) -> tuple[int, int]:
+    """The bounds of a run with the blocks next to it, as far as only text, text elements and what is left out follow."""
+
+    def flows(at: int) -> bool:
+        kind, name, value, out, _ = tokens[at]
+        return out or kind == "text" or (value or name) in _FLOW
+
+    while 0 < start < stop and flows(start - 1):
+        start -= 1
+    while start < stop < len(tokens) and flows(stop):
+        stop += 1
+    return start, stop
+
+
 def main_text(html: str | None, weights: Weights) -> str:
     """The blocks of a page's best run, one a line."""
     tokens = _elements(html or "")
-    scores = []
-    for kind, name, value, out, _ in tokens:
-        if kind == "text":
-            scores.append(0.0 if out else len(value.split()) * weights.get((kind, name), 0.5))
-        else:
-            scores.append(weights.get((kind, name), -1.0))
-    start, stop = best_run(scores)
+    start, stop = _whole_blocks(tokens, *best_run([_score(token, weights) for token in tokens]))
     blocks, parts = [], []
     for kind, name, value, out, _ in tokens[start:stop]:
         if kind == "text":

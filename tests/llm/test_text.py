@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from html import unescape
 
 import numpy as np
 import pytest
@@ -175,6 +176,31 @@ def test_main_text_inside_wrappers():
     assert main_text("<article><p>Short.</p></article><footer>A footer with more words.</footer>", {("text", "p"): 9.0}) == "Short."
 
 
+def test_whole_articles_with_links_lists_and_tables(spark, data_dir):
+    words = " ".join(["plain"] * 30)
+    article = (
+        f'<h2><a href="/x">A linked heading</a></h2><p>{words} with <a href="/y">a link</a> in <em>the</em> sentence {words}.</p><h3>Prices</h3>'
+        "<table><tr><th>Night</th><td>5</td></tr></table><div class='ad'>Buy now</div><p>One more.</p><ul><li>first</li><li>see <a href='/z'>here</a></li></ul><p>End.</p>"
+    )
+    lines = ["A linked heading", f"{words} with a link in the sentence {words}.", "Prices", "Night", "5", "One more.", "first", "see here", "End."]
+    menu = '<ul><li><a href="/">Home</a></li><li><a href="/more">More stories</a></li></ul>'
+    linked = [(i, f"<body>{menu}<article>{article}</article><div>Other news</div><div><p>{menu}</p></div></body>") for i in range(40)]
+    samples = [spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet"), spark.createDataFrame(linked, "page_id long, html string")]
+    for weights in [*map(fit_weights, samples), {}]:
+        for mark in ("article", "main", "div"):
+            page = f"<body>{menu}<{mark}>{article}</{mark}>{menu}<footer>All of it</footer></body>"
+            assert main_text(page, weights).split("\n") == lines, mark
+        assert main_text(linked[0][1], weights).split("\n") == lines
+
+
+def test_marked_articles_of_the_pages_table(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
+    for r in extract_main_text(pages, fit_weights(pages)).join(pages.select("page_id", "html"), "page_id").collect():
+        inner = re.search("<article>(.*)</article>", r.html, re.S)
+        blocks = re.split("</?(?:p|h1)>", re.sub("</?b>", "", inner[1]).replace("<br>", " ")) if inner else []
+        assert r.text.split() == unescape(" ".join(blocks)).split()
+
+
 def test_licence_notices(spark):
     lines = ["Foo bar.", "Released under the MIT License.", "You need a driving licence to rent a car."]
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, None), (3, ""), (4, "Licensed under the Apache License, Version 2.0.")], "doc_id long, text string")
