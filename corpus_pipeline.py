@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from staylens.llm.folds import held_out
 from staylens.llm.jobs import mixed_by_source
 from staylens.llm.language import fit_languages, keep_recognised
+from staylens.llm.mixing import text_size
 from staylens.llm.packing import pack_documents
 from staylens.llm.quality import fit_quality, keep_good
 from staylens.llm.shingle_join import near_copies
@@ -33,20 +34,23 @@ def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: the one with the smallest id, null ids last.
 
     Ids may repeat or be null, so rows are told apart by a number of their own.  Rows with equal ids are ordered by a hash
-    of all columns; the number decides only between rows that are the same.
+    of all columns; the number decides only between rows that are the same.  Columns of any name pass unchanged.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns), "_row")
-    ranked = rows.select("_row", order.alias("order")).join(groups, "_row")
-    kept = ranked.groupBy("component_id").agg(F.min("order")["_row"].alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    groups = near_copies(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", F.xxhash64("document"), "row")
+    ranked = rows.select("row", order.alias("order")).join(groups, "row")
+    kept = ranked.groupBy("component_id").agg(F.min("order")["row"].alias("row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target weights."""
-    chosen, _ = mixed_by_source(docs)
-    return chosen.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Repeat or leave out documents so that the sources reach their target weights.
+
+    Documents without words are left out; columns of any name pass unchanged.
+    """
+    chosen, _ = mixed_by_source(docs.select("doc_id", "source", text_size().alias("size"), F.struct("*").alias("document")))
+    return chosen.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
