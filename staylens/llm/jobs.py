@@ -50,19 +50,19 @@ def near_copies_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_by_source(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` with ``size`` and ``copies``, and each source's size and target."""
-    sized = docs.withColumns({"size": text_size(), "sources": F.array("source")})
-    totals = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
+    """``docs(doc_id, source, size)`` with ``copies``, and each source's size and target."""
+    totals = {r["source"]: r["n"] for r in docs.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     targets = weighted_targets(totals, SOURCE_WEIGHTS, MIX_SHARE)
     rows = [(s, n, targets[s]) for s, n in totals.items()]
-    return mix_sources(sized, targets), docs.sparkSession.createDataFrame(rows, "source string, source_size long, target double")
+    sources = docs.sparkSession.createDataFrame(rows, "source string, source_size long, target double")
+    return mix_sources(docs.withColumn("sources", F.array("source")), targets), sources
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix takes that holds half as much again as all documents."""
-    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    docs = read_table(spark, root, "documents").select("doc_id", "source", text_size().alias("size"))
     mixed, sources = mixed_by_source(docs)
-    rows = mixed.drop("text").withColumnRenamed("source", "own")
+    rows = mixed.withColumnRenamed("source", "own")
     rows = rows.join(F.broadcast(sources), F.col("own").eqNullSafe(F.col("source")))
     return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
 
