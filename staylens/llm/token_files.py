@@ -174,4 +174,5 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Iterable[int] |
     before = before.select("part", "number", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
     rows = files.mapInPandas(documents, "part long, number long, inside long, n_tokens long, doc_id long, ids binary")
     start = (F.col("before") + F.col("inside")).alias("start")
-    return rows.join(before, ["part", "number"]).select("doc_id", start, "n_tokens", "ids")
+    # One small row per file of millions of tokens, so the ids stay where they are.
+    return rows.join(F.broadcast(before), ["part", "number"]).select("doc_id", start, "n_tokens", "ids")
