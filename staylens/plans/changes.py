@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.aggregates import latest_per_group
 from staylens.plans.rentals import latest_listing_snapshot
-from staylens.session import fresh_location, read_table
+from staylens.session import read_table, written
 
 
 def listing_history(listings: DataFrame) -> DataFrame:
@@ -88,9 +88,7 @@ def reviewer_stays_by_city(listings: DataFrame, reviews: DataFrame) -> DataFrame
 
 def listing_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the history as a table and return it."""
-    history, path = listing_history(read_table(spark, root, "listings")), fresh_location(spark, "listing_history")
-    history.write.parquet(path)
-    return spark.read.schema(history.schema).parquet(path)
+    return written(listing_history(read_table(spark, root, "listings")), "listing_history")
 
 
 def monthly_reviews_by_city_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staylens.sources import landing as L
 from staylens.sources.merge import merge_reviews
 from staylens.sources.sinks import append_table
-from staylens.session import fresh_location, read_table
+from staylens.session import fresh_location, read_table, written
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def append_imported_listings_job(spark: SparkSession, root: str) -> DataFrame:
 
 def load_json_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Load the numbered JSON record files and append them to new listings and reviews tables."""
-    records = L.load_json_records(_files(spark, root)).checkpoint()
+    records = written(L.load_json_records(_files(spark, root)), "json_records")
     for entity in L.ENTITIES:
         mine = records.where(F.col("entity") == entity).withColumnRenamed("path", "source_path")
         raw = L.json_columns(mine, L.cell_columns(entity), L.OTHER_CELLS)
@@ -53,7 +53,7 @@ def load_json_records_job(spark: SparkSession, root: str) -> DataFrame:
 
 def import_json_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Report every JSON file's shape and store the object files as one document row each."""
-    docs = L.import_json_documents(_files(spark, root)).checkpoint()
+    docs = written(L.import_json_documents(_files(spark, root)), "json_files")
     objects = docs.where(F.col("kind") == "object").select("path", "n_fields", F.try_parse_json("document").alias("parsed"), "document")
     objects.write.mode("overwrite").parquet(fresh_location(spark, "json_documents"))
     return docs.drop("document")

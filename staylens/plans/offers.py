@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.plans.rentals import latest_listing_snapshot
-from staylens.session import fresh_location, read_table
+from staylens.session import read_table, written
 
 SPELT = ("city", "state", "neighbourhood_cleansed", "property_type", "room_type", "cancellation_policy")
 AMOUNTS = ("price", "minimum_nights_avg_ntm", "host_response_rate")
@@ -74,9 +74,7 @@ def price_estimates(listings: DataFrame) -> DataFrame:
 
 def clean_listings_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean listings as a table and return it."""
-    clean, path = clean_listings(read_table(spark, root, "listings")), fresh_location(spark, "clean_listings")
-    clean.write.parquet(path)
-    return spark.read.schema(clean.schema).parquet(path)
+    return written(clean_listings(read_table(spark, root, "listings")), "clean_listings")
 
 
 def price_estimates_job(spark: SparkSession, root: str) -> DataFrame:

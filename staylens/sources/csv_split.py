@@ -29,30 +29,24 @@ def _records(content) -> Iterator[list[str]]:
     return (r for r in csv.reader(io.StringIO(text, newline="")) if r)
 
 
-def split_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Split each file's bytes into CSV records; record 0 carries only the header.
-
-    Every row also tells whether its file starts with a UTF-8 byte-order mark.
-    """
+def csv_shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per file: its header, its number of records and whether it starts with a UTF-8 byte-order mark."""
     for frame in batches:
+        rows = []
         for path, content in zip(frame["path"], frame["content"]):
-            bom = bytes(content[:3]) == UTF8_BOM
             records = _records(content)
-            header = next(records, [])
-            nos, cells = [0], [None]
-            for no, record in enumerate(records, start=1):
-                nos.append(no)
-                cells.append(record)
-                if len(nos) >= BATCH_RECORDS:
-                    yield _frame(path, bom, header, nos, cells)
-                    nos, cells = [], []
-            if nos:
-                yield _frame(path, bom, header, nos, cells)
-
-
-def _frame(path, bom, header, nos, cells) -> pd.DataFrame:
-    n = len(nos)
-    return pd.DataFrame({"source_path": path, "has_bom": bom, "record_no": nos, "header": [header] * n, "cells": cells})
+            rows.append((path, bytes(content[:3]) == UTF8_BOM, next(records, []), sum(1 for _ in records)))
+        yield pd.DataFrame(rows, columns=["path", "has_bom", "columns", "n_records"])
+
+
+def split_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Split each file's bytes into the ``cells`` of its records, numbered from 1; record 0 is the header."""
+    for frame in batches:
+        for path, content in zip(frame["path"], frame["content"]):
+            records, done = _records(content), 0
+            while block := list(islice(records, BATCH_RECORDS)):
+                yield pd.DataFrame({"source_path": path, "record_no": range(done, done + len(block)), "cells": block})
+                done += len(block)
 
 
 def aligned_csv(columns: Sequence[str], others: str | None = None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 
 from staylens.functions.cells import empty_to_null, typed_cell, typed_columns
 from staylens.operators.rows import union_by_name
-from staylens.sources.csv_split import aligned_csv, split_csv
+from staylens.session import written
+from staylens.sources.csv_split import aligned_csv, csv_shapes, split_csv
 from staylens.sources.json_split import json_shapes, split_json
 
 ENTITIES = ("listings", "reviews")
@@ -100,16 +101,6 @@ REVIEWS_TABLE_SCHEMA = struct_of(
 )
 TABLE_SCHEMAS = {"listings": LISTINGS_TABLE_SCHEMA, "reviews": REVIEWS_TABLE_SCHEMA}
 
-CSV_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("source_path", T.StringType()),
-        T.StructField("has_bom", T.BooleanType()),
-        T.StructField("record_no", T.LongType()),
-        T.StructField("header", T.ArrayType(T.StringType())),
-        T.StructField("cells", T.ArrayType(T.StringType())),
-    ]
-)
-
 
 # --- file classification --------------------------------------------------
 
@@ -147,18 +138,14 @@ def importable(files: DataFrame, entity: str, kind: str | None = None) -> DataFr
 
 
 def csv_records(files: DataFrame) -> DataFrame:
-    """``source_path, has_bom, record_no, header, cells`` for CSV files; record 0 of each file holds only its header."""
-    return files.select("path", "content").mapInPandas(split_csv, CSV_RECORD_SCHEMA)
+    """``source_path, record_no, cells`` for CSV files; record 0 of each file is its header."""
+    return files.select("path", "content").mapInPandas(split_csv, "source_path string, record_no long, cells array<string>")
 
 
 def csv_file_headers(files: DataFrame) -> DataFrame:
     """Each CSV file's header, record count and a group number per distinct column list."""
-    csvs = classify_files(files).where(F.col("extension") == ".csv")
-    per_file = csv_records(csvs).groupBy(F.col("source_path").alias("path")).agg(
-        F.bool_or("has_bom").alias("has_bom"),
-        F.max_by("header", "record_no").alias("columns"),
-        F.count_if(F.col("record_no") > 0).alias("n_records"),
-    )
+    csvs = classify_files(files).where(F.col("extension") == ".csv").select("path", "content")
+    per_file = written(csvs.mapInPandas(csv_shapes, "path string, has_bom boolean, columns array<string>, n_records long"), "csv_headers")
     # Only the distinct column lists are numbered, by their smallest path.
     lists = per_file.groupBy("columns").agg(F.min("path").alias("_first"))
     group = F.row_number().over(Window.orderBy("_first")).cast("long")
@@ -282,17 +269,14 @@ def inferred_kind(n_cells: Column, not_whole: Column, not_number: Column) -> Col
 
 def infer_cell_types(files: DataFrame, entity: str = "listings") -> DataFrame:
     """One type per CSV header name from all of its cells: 'bigint', 'double' or 'string'."""
-    parsed = csv_records(importable(files, entity, "csv"))
-    headers = parsed.where(F.col("record_no") == 0).select("source_path", F.explode(F.array_distinct("header")).alias("column_name"))
-    n_files = headers.groupBy("column_name").agg(F.count_distinct("source_path").alias("n_files"))
-    cells = parsed.where(F.col("record_no") > 0).select(F.explode(F.arrays_zip("header", "cells")).alias("_z"))
-    cells = cells.select(F.col("_z.header").alias("column_name"), F.col("_z.cells").alias("cell")).where(
-        F.col("column_name").isNotNull()
-    )
-    stats = cells.groupBy("column_name").agg(*cell_profile(F.col("cell")))
-    out = n_files.join(stats, "column_name", "left").fillna(0, ["n_cells", "_not_whole", "_not_number"])
+    cells = csv_records(importable(files, entity, "csv")).select("source_path", "record_no", F.posexplode("cells").alias("at", "cell"))
+    # Cells are judged by their place in their file, so only the sums carry a header.
+    name, cell = F.when(F.col("record_no") == 0, F.col("cell")), F.when(F.col("record_no") > 0, F.col("cell"))
+    places = cells.groupBy("source_path", "at").agg(F.max(name).alias("column_name"), *cell_profile(cell)).where("column_name is not null")
+    sums = [F.sum(c).alias(c) for c in ("n_cells", "_not_whole", "_not_number")]
+    out = places.groupBy("column_name").agg(F.count_distinct("source_path").alias("n_files"), *sums)
     kind = inferred_kind(F.col("n_cells"), F.col("_not_whole"), F.col("_not_number"))
-    return out.select("column_name", kind.alias("inferred_type"), F.col("n_cells").cast("long"), "n_files")
+    return out.select("column_name", kind.alias("inferred_type"), "n_cells", "n_files")
 
 
 # --- reporting ---------------------------------------------------------------
@@ -374,13 +358,13 @@ class ImportResult:
 def import_folder(spark: SparkSession, files: DataFrame, entity: str, table: str) -> ImportResult:
     """Import every ``entity`` landing folder and append its rows to the table at ``table``.
 
-    Files are parsed once; the raw cells are checkpointed to the shared
-    folder, and the folder check, the append and the returned records all
-    read that copy.  Re-running appends the same rows again.
+    Files are parsed once; the raw cells are written to the shared folder, and
+    the folder check, the append and the returned records each read their
+    columns of that copy.  Re-running appends the same rows again.
     """
     from staylens.sources.sinks import append_table
 
-    raw = raw_cells(files, entity, cell_columns(entity), OTHER_CELLS).checkpoint()
+    raw = written(raw_cells(files, entity, cell_columns(entity), OTHER_CELLS), "raw_cells")
     check_folders(files, raw, entity)
     append_table(spark, table_rows(raw, entity), table)
     return ImportResult(records=typed(raw, DECLARED[entity]), table=table)

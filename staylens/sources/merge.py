@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import broadcast_if_bounded
+from staylens.session import written
 from staylens.sources import landing as L
 from staylens.sources.versions import read_version, write_version
 
@@ -46,7 +47,7 @@ def merge_reviews(spark: SparkSession, files: DataFrame, location: str, seed: Da
     files nor the order of runs matters.  Records without an id or a listing go to a quarantine table instead.  Stored
     reviews that no record names are copied as they are: where the records are few, they are not shuffled.
     """
-    records = imported_reviews(files).checkpoint()
+    records = written(imported_reviews(files), "review_records")
     complete = F.col("id").isNotNull() & F.col("listing_id").isNotNull()
     stored = read_version(spark, f"{location}/reviews")
     if stored is None:

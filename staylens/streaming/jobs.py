@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from staylens.session import fresh_location, read_table
+from staylens.session import fresh_location, read_table, written
 from staylens.operators.rows import union_by_name
 from staylens.sources import landing as L
 from staylens.sources.versions import folder_numbers
@@ -177,7 +177,7 @@ def stream_timing_mean_job(spark: SparkSession, root: str, location: str | None
 def import_listing_files(spark: SparkSession, files: DataFrame, location: str) -> DataFrame:
     """Import listing files as they land; returns every imported record so far.
 
-    Each micro-batch's files are parsed once (checkpointed), their typed
+    Each micro-batch's files are parsed once, their typed
     records go to ``<location>/records``, their listings-table rows to
     ``<location>/listings`` and their per-file counts to ``<location>/file_counts``,
     each in the batch's own folder.
@@ -185,7 +185,8 @@ def import_listing_files(spark: SparkSession, files: DataFrame, location: str) -
     records_path, table_path, counts_path = f"{location}/records", f"{location}/listings", f"{location}/file_counts"
 
     def import_batch(batch: DataFrame, batch_id: int) -> None:
-        raw = L.raw_cells(batch, "listings", L.cell_columns("listings"), L.OTHER_CELLS).checkpoint()
+        raw = L.raw_cells(batch, "listings", L.cell_columns("listings"), L.OTHER_CELLS)
+        raw = written(raw, "raw_cells")
         L.typed(raw, L.DECLARED["listings"]).write.mode("overwrite").parquet(f"{records_path}/{BATCH}={batch_id}")
         L.table_rows(raw, "listings").write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch_id}")
         counts = raw.groupBy("source_path").agg(F.count(F.lit(1)).alias("rows"))
