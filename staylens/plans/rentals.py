@@ -22,7 +22,7 @@ from staylens.operators.aggregates import latest_per_group, share_percent
 from staylens.operators.joins import BROADCAST_ROWS, broadcast_if_bounded, lookup_join, lookup_nested, pick, unwind
 from staylens.operators.ranking import asc, desc, most_frequent_key, ordinal, top_k, top_k_per_group
 from staylens.operators.rows import union_by_name, update_where
-from staylens.session import read_table, shared_dir
+from staylens.session import read_table, written
 
 # (nightly price limit, average minimum nights) pairs of the budget-stay report.
 BUDGET_PAIRS = ((20.0, 1.0), (100.0, 7.0), (700.0, 31.0))
@@ -315,8 +315,11 @@ def top_reviewers(reviews: DataFrame, k: int = 10) -> DataFrame:
     return out.select(F.col("rank").cast("int"), "reviewer_id", "n_reviews", "reviewer_name")
 
 
-def _stays(listings: DataFrame, reviews: DataFrame, broadcast_reviews: bool = False) -> DataFrame:
-    """Reviews paired with the listing rows they review, with the stay's location."""
+def _stays(listings: DataFrame, reviews: DataFrame, broadcast_reviews: bool = False, absent: bool = False) -> DataFrame:
+    """Reviews paired with the listing rows they review, with the stay's location.
+
+    With ``absent``, reviews of absent listings stay too, and ``_lid`` is null for them.
+    """
     places = listings.select(
         F.col("id").alias("_lid"), concat_location(F.col("neighbourhood_cleansed"), F.col("smart_location")).alias("location")
     )
@@ -324,6 +327,8 @@ def _stays(listings: DataFrame, reviews: DataFrame, broadcast_reviews: bool = Fa
     right = _reviews_renamed(reviews).select("reviewer_id", "listing_id", "review_id", "reviewer_name", "date", *carried)
     if broadcast_reviews:
         right = F.broadcast(right)
+    if absent:
+        return right.join(places, F.col("listing_id") == F.col("_lid"), "left")
     return lookup_join(right, places, "listing_id", "_lid").drop("_lid")
 
 
@@ -346,15 +351,15 @@ def frequent_traveller(listings: DataFrame, reviews: DataFrame, bucketed: bool =
     else:
         n = 0
         theirs = reviews.where(F.lit(False))
-    if not bucketed:  # the headline and the stays read one copy of the winner's rows
-        shared_dir(reviews.sparkSession)
-        theirs = theirs.select("reviewer_id", "listing_id", "id", "reviewer_name", "date").checkpoint()
-    headline = theirs.groupBy("reviewer_id").agg(F.min("reviewer_name").alias("headline_name"))
-    theirs = theirs.join(F.broadcast(headline), "reviewer_id")  # the headline has one row
+    # The headline and the stays read one copy of the winner's rows.  Over bucketed tables it is taken after the join, which
+    # reads both sides where they lie.
     if bucketed:
-        stays = _stays(listings, theirs.hint("merge"))
+        theirs = written(_stays(listings, theirs.hint("merge"), absent=True), "traveller")
     else:
-        stays = _stays(listings, theirs, broadcast_reviews=n <= BROADCAST_ROWS)
+        theirs = written(theirs.select("reviewer_id", "listing_id", "id", "reviewer_name", "date"), "traveller")
+    headline = theirs.groupBy("reviewer_id").agg(F.min("reviewer_name").alias("headline_name"))
+    theirs = theirs.join(F.broadcast(headline), "reviewer_id")  # the headline has one row
+    stays = theirs.where("_lid is not null") if bucketed else _stays(listings, theirs, broadcast_reviews=n <= BROADCAST_ROWS)
     out = ordinal(stays, _stay_order(), name="seq")
     return out.select("seq", "reviewer_id", "headline_name", "reviewer_name", "date", "location")
 
@@ -364,9 +369,10 @@ def reviewer_histories(listings: DataFrame, reviews: DataFrame) -> DataFrame:
 
     Stays are numbered within each month, after the reviewer's stays of
     earlier months: even the busiest reviewer is spread over many tasks.
+    The joined rows are written once, for the months' counts and the numbering.
     """
     month = F.trunc("date", "month").alias("_month")
-    stays = _stays(listings, reviews.where(F.col("reviewer_id").isNotNull())).select("*", month)
+    stays = written(_stays(listings, reviews.where(F.col("reviewer_id").isNotNull())).select("*", month), "stays")
     counts = stays.groupBy("reviewer_id", "_month").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("reviewer_id").orderBy(asc("_month")).rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select(
