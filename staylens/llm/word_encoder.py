@@ -6,7 +6,7 @@ import json
 import re
 from array import array
 
-CACHED_WORDS = 300_000  # encoded words that a worker remembers
+CACHED_WORDS = 700_000  # encoded words that a worker remembers
 LETTERS = "a-zß-öø-ɏ"  # lower-case letters up to the extended Latin blocks
 #: How such a tokenizer cuts lower-case words of these letters and ASCII signs before it merges bytes.
 PIECE = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
@@ -43,8 +43,8 @@ def _word_merger(spec: dict):
 class WordEncoder(dict):
     """Encodes texts word by word, remembering words.
 
-    A tokenizer that drops white space gives a text the ids of its words.  Words with unusual characters or a special
-    token are encoded by the tokenizer itself, and so are whole texts if it keeps white space.
+    A tokenizer that drops white space gives a text the ids of its words.  Words with unusual characters are
+    encoded by the tokenizer itself, and so are whole texts with a special token, or all if it keeps white space.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -57,8 +57,9 @@ class WordEncoder(dict):
         self._special = re.compile("|".join(special) or r"(?!)")
 
     def __missing__(self, word: str) -> bytes:
-        if PLAIN.fullmatch(word) and not self._special.search(word):
-            ids = self._merged("\0".join(PIECE.findall(word.lower())) + "\0")
+        if PLAIN.fullmatch(word):
+            lower = word.lower()
+            ids = self._merged((lower if word.isalpha() else "\0".join(PIECE.findall(lower))) + "\0")
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
         found = self[word] = array("I", ids).tobytes()
@@ -66,7 +67,7 @@ class WordEncoder(dict):
 
     def ids(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
-        if not self._merged:
+        if not self._merged or self._special.search(text):
             return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self) > CACHED_WORDS:
             self.clear()
