@@ -23,7 +23,7 @@ from staylens.operators.components import connected_components
 
 SLOTS = 1 << 20  # counters of the frequency table
 PART = 1 << 14  # counters that travel as one row
-COUNTED = np.uint64(3 << 61)  # shingles with smaller hashes are counted: prefixes seldom reach beyond them
+GROUPS = 64  # groups of tasks whose counters are summed before the totals
 HOT_ROWS = 1_000_000  # index entries of one signature that stay in one task
 CROWD = 48  # sets under one leader beyond which they are compared in blocks
 BLOCK = 1024  # sets of a crowd that are compared at a time
@@ -39,17 +39,19 @@ def _bands(percent: int) -> np.ndarray:
 
 
 def _profiles(width: int):
-    """Per document its set's size, key and outline; per task the number of documents with a shingle in each slot."""
+    """Per document its set's size, key and outline; per task the number of different sets with a shingle in each slot."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher, counts = WordHasher(), np.zeros(SLOTS, dtype=np.uint32)
+        hasher, seen, counts = WordHasher(), set(), np.zeros(SLOTS, dtype=np.uint32)
         for frame in batches:
             sizes, keys, outlines = [], [], []
             for tokens in shingle_sets(hasher, frame["text"], width):
-                low = tokens[: np.searchsorted(tokens, COUNTED)]
-                np.add.at(counts, (low & np.uint64(SLOTS - 1)).astype(np.int64), 1)
+                key = set_key(tokens)
+                if key not in seen:
+                    seen.add(key)
+                    np.add.at(counts, (tokens & np.uint64(SLOTS - 1)).astype(np.int64), 1)
                 sizes.append(len(tokens))
-                keys.append(set_key(tokens))
+                keys.append(key)
                 outlines.append(outline(tokens))
             yield pd.DataFrame({"doc_id": frame["doc_id"], "set_key": keys, "slot": -1, "n": sizes, "bits": outlines})
         for slot in range(0, SLOTS, PART):
@@ -71,18 +73,25 @@ def set_key(tokens: np.ndarray) -> int:
     return int(np.add.reduce(tokens, dtype=np.uint64).view(np.int64)) ^ len(tokens)
 
 
-def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    totals: dict[int, np.ndarray] = {}
-    for frame in batches:
-        for slot, part in zip(frame["slot"], frame["bits"]):
-            totals[slot] = totals.get(slot, 0) + np.frombuffer(part, np.uint32).astype(np.int64)
-    yield pd.DataFrame({"slot": list(totals), "bits": [t.tobytes() for t in totals.values()]})
+def _summed(kind: type):
+    """Sums of the counters of a task, which come as numbers of ``kind``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for frame in batches:
+            for slot, part in zip(frame["slot"], frame["bits"]):
+                totals[slot] = totals.get(slot, 0) + np.frombuffer(part, kind).astype(np.int64)
+        yield pd.DataFrame({"slot": list(totals), "bits": [t.tobytes() for t in totals.values()]})
+
+    return run
 
 
 def often_shared(parts: DataFrame) -> np.ndarray:
-    """Estimated documents per shingle slot beyond the even background of rare shingles: ``SLOTS`` numbers."""
-    counts = np.zeros(SLOTS, dtype=np.int64)
-    for slot, total in parts.repartition("slot").mapInPandas(_summed, "slot int, bits binary").collect():
+    """Estimated sets per shingle slot beyond the even background of rare shingles: ``SLOTS`` numbers."""
+    counts, columns = np.zeros(SLOTS, dtype=np.int64), "slot int, bits binary"
+    dealt = parts.withColumn("group", F.spark_partition_id() % GROUPS).repartition("slot", "group")
+    sums = dealt.mapInPandas(_summed(np.uint32), columns).repartition("slot")
+    for slot, total in sums.mapInPandas(_summed(np.int64), columns).collect():
         counts[slot : slot + PART] = np.frombuffer(total, np.int64)
     usual = float(np.median(counts))
     return np.where(counts > usual + 6 * np.sqrt(usual) + 6, counts - int(usual), 0).astype(np.int32)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.llm import licences, mixing, packing
+from staylens.llm import licences, mixing, packing, shingle_join
 from staylens.llm.folds import held_out
 from staylens.llm.language import fit_languages, identify_languages, keep_recognised, predicted
 from staylens.llm.main_text import extract_main_text, fit_weights, main_text
@@ -62,6 +62,19 @@ def test_near_copies_like_brute_force(spark):
     assert near_copies(docs.limit(0)).count() == 0
 
 
+def test_common_passage_is_no_index_entry(spark):
+    rng = random.Random(8)
+    passage = words(rng, 50)
+    rows = [(i, passage + words(rng, 50)) for i in range(2000)]
+    rows += [(2000 + i, rows[i][1][:-1] + ["changed"]) for i in range(20)]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id long, text string").repartition(8)
+    profiles = docs.mapInPandas(shingle_join._profiles(5), "doc_id long, set_key long, slot int, n long, bits binary")
+    often = shingle_join.often_shared(profiles.where("slot >= 0").select("slot", "bits"))
+    entries = docs.mapInPandas(shingle_join._index_entries(5, often, 80, 1000), "sig long, part int, set_key long, n long")
+    assert entries.groupBy("sig").count().agg(F.max("count")).first()[0] <= 20
+    assert {(r.doc_id, r.component_id) for r in near_copies(docs).collect()} == {(i, i % 2000) for i, _ in rows}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(words(rng, rng.randint(3, 60), lang)), lang) for i, lang in enumerate(["xx", "yy", "zz"] * 80)]
