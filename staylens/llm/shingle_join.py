@@ -344,13 +344,14 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, hot_rows: in
     crowds = _with_component(led, comps)
     mixed_up = crowds.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.min("comp").alias("low"), F.max("comp").alias("high"))
     mixed_up = mixed_up.where((F.col("n") > CROWD) & (F.col("low") < F.col("high"))).select("leader", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    crowds = stored(crowds.join(mixed_up, "leader"), "crowds")
+    # Written first, the short list of leaders is broadcast; a long one leaves Spark free to split a hot leader.
+    crowds = stored(crowds.join(stored(mixed_up, "crowded"), "leader"), "crowds")
     links = links.union(check.crowd_links(crowds))
     comps = connected_components(links)
 
     placed = _with_component(shared, comps)
     split = placed.groupBy("sig").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high").select("sig")
-    rest = placed.join(split, "sig").join(crowds.select("set_key", "leader"), "set_key", "left")
+    rest = placed.join(stored(split, "split"), "sig").join(crowds.select("set_key", "leader"), "set_key", "left")
     rest = stored(rest.select("sig", "set_key", "comp", "n", "leader").distinct(), "undecided")
     left, right = rest.toDF("sig", "a", "ca", "na", "la"), rest.toDF("sig", "b", "cb", "nb", "lb")
     alike = (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent)
