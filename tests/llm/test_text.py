@@ -106,6 +106,19 @@ def test_quality_of_held_out_texts(spark):
     assert keep_good(docs, machine).schema == docs.schema
 
 
+def test_quality_told_by_metadata(spark):
+    rng = random.Random(12)
+    sites = ["a.example", "b.example", None]
+    rows = [(i, " ".join(words(rng, 30)), sites[i % 3], int(i % 3 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `values` string, quality int")
+    machine = fit_quality(docs.where(~held_out()), docs.select("doc_id", "quality"), metadata=["values"])
+    right = score_quality(docs, machine).join(docs, "doc_id").where(held_out()).select(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
+    assert right.first()[0] >= 0.95
+    kept = keep_good(docs, machine)
+    assert kept.schema == docs.schema and {r["values"] for r in kept.collect()} == {"a.example"}
+    assert score_quality(docs.limit(0), machine).count() == 0
+
+
 def test_factor_identity():
     from staylens.llm.quality import RANK, STATISTICS, STEPS, WORDS, FactorisationMachine
 
