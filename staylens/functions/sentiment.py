@@ -31,27 +31,32 @@ DENIAL = (
     "nicht kein keine keinen nie ohne pas jamais sans aucun aucune nunca sin nada non mai senza não sem"
 ).split()
 REACH = 3  # how many words after a denial it turns around
+DENIED = "not "  # stands before a word that is denied
 # A denial does not reach past the end of a clause: punctuation, or a word for "but".
-CLAUSE_END = r"[.!?;:,()\n]+|(?<!\p{L})(?:but|however|aber|mais|pero|però|ma|mas)(?!\p{L})"
+BUT = r"(?:but|however|aber|mais|pero|però|ma|mas)(?!\p{L})"
+# A word, in the group, or the end of a clause.
+WORD = rf"[.!?;:,()\n]+|(?<!\p{{L}}){BUT}|(\p{{L}}+(?:'(?!{BUT})\p{{L}}+)?)"
 
 
 def opinions(text: Column) -> Column:
-    """The words of ``text`` in order, as structs of ``word`` and ``denied``."""
-    clauses = F.split(F.replace(F.lower(text), F.lit("’"), F.lit("'")), CLAUSE_END)
-
-    def marked(clause: Column) -> Column:
-        found = F.regexp_extract_all(clause, F.lit(r"(\p{L}+(?:'\p{L}+)?)"), 1)
+    """The words of ``text`` in order, in lower case; those that are denied follow ``DENIED``, as in ``not clean``."""
+    found = F.regexp_extract_all(F.replace(F.lower(text), F.lit("’"), F.lit("'")), F.lit(WORD), 1)  # a clause end is ""
 
+    def marked(words: Column) -> Column:
         def mark(word: Column, at: Column) -> Column:
-            before = F.slice(found, F.greatest(at - REACH + 1, F.lit(1)), F.least(at, F.lit(REACH)))
-            return F.struct(word.alias("word"), F.exists(before, lambda w: w.isin(DENIAL)).alias("denied"))
+            denied = F.lit(False)
+            for back in range(REACH, 0, -1):
+                before = F.get(words, at - back)
+                denied = before.isin(DENIAL) | ((before != "") & denied)
+            return F.when(denied & (word != ""), F.concat(F.lit(DENIED), word)).otherwise(word)
 
-        return F.transform(found, mark)
+        return F.when(F.exists(words, lambda w: w.isin(DENIAL)), F.transform(words, mark)).otherwise(words)
 
-    return F.flatten(F.transform(clauses, marked))
+    # As the one element of an array, the words are found once per text and not again for each word.
+    return F.array_remove(F.transform(F.array(found), marked)[0], "")
 
 
-def known_opinion(word: Column, denied: Column) -> Column:
-    """1 for praise, -1 for complaint, turned around by a denial; null for other words."""
-    sign = F.when(word.isin(PRAISE), 1.0).when(word.isin(COMPLAINT), -1.0)
-    return F.when(denied, -sign).otherwise(sign)
+def known_opinion(word: Column) -> Column:
+    """1 for praise or a denied complaint, -1 for complaint or denied praise; null for other words."""
+    good, bad = ([*plain, *(DENIED + w for w in turned)] for plain, turned in ((PRAISE, COMPLAINT), (COMPLAINT, PRAISE)))
+    return F.when(word.isin(good), 1.0).when(word.isin(bad), -1.0)

@@ -1,7 +1,11 @@
 """Words in reviews and listings: hand-labelled opinions, odd letters and repeated reviews.  All sentences are made up for the tests."""
 
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
+from staylens.functions.sentiment import opinions
 from staylens.plans import words as W
 
 # Sentences with the feeling a reader would give them: 1 good, -1 bad.  None of them served to choose the opinion words.
@@ -40,6 +44,24 @@ def test_words_learn_from_their_company(spark):
     assert found[240] > 0.5 and found[241] < -0.5 and found[242] is None
 
 
+def test_denials_reach_three_words_of_their_clause(spark):
+    expected = {
+        "Yes ma'am, it’s NOT a very clean flat": "yes|am|it's|not|not a|not very|not clean|flat", "not never good x y z w": "not|not never|not good|not x|not y|z|w",
+        "no, a not. b": "no|a|not|b", "not'but clean a'b'c": "not|clean|a'b|c", "buts mas'x però peròx": "buts|x|peròx", "!! but": "", "": "",
+    }
+    rows = spark.createDataFrame([(t,) for t in [*expected, None]], "text string")
+    found = {r.text: r.words for r in rows.select("text", opinions(F.col("text")).alias("words")).collect()}
+    assert found == {t: words.split("|") if words else [] for t, words in expected.items()} | {None: None}
+
+
+def test_a_long_clause_takes_time_in_line_with_its_length(spark):
+    text = spark.createDataFrame([("not a word " * 10_000,)], "text string")
+    start = time.monotonic()
+    [row] = text.select(opinions(F.col("text")).alias("words")).collect()
+    assert time.monotonic() - start < 40  # seconds; about one is usual, and minutes if each word looked through the clause again
+    assert row.words == ["not", "not a", "not word"] + ["not not", "not a", "not word"] * 9_999
+
+
 def test_sentiment_per_listing_and_host(spark):
     listings = spark.createDataFrame([(1, "2019-01-01", 7), (1, "2019-02-01", 8), (2, "2019-01-01", 8), (3, "2019-01-01", 8)], "id long, last_scraped string, host_id long")
     reviews = [(1, 1, "Great!"), (1, 1, "Great!"), (2, 1, "Terrible."), (3, 2, "Lovely and clean."), (4, 9, "Bad."), (5, 2, None), (6, 2, "On time.")]
